@@ -1,15 +1,20 @@
 -- After each reading, the hottest reading of its sensor so far in (timestamp, seq) order:
--- NaN ranks lowest, the later reading wins a tie. The winner is found by its rank key and
--- joined back by seq for its own timestamp and temperature.
+-- NaN ranks lowest, the later reading wins a tie. The winner is the last row so far that
+-- reached the running maximum; while every reading so far is NaN it is the reading itself.
+-- NaN is tested through its text form, which Parquet statistics cannot prune.
 WITH r AS (
   SELECT DISTINCT ON (seq) id, timestamp, temperature, seq FROM readings
   WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
 ),
-best AS (
-  SELECT id, max({'ok': CASE WHEN isnan(temperature) THEN 0 ELSE 1 END,
-                  't': CASE WHEN isnan(temperature) THEN 0.0 ELSE temperature END,
-                  'ts': timestamp, 'seq': seq})
-             OVER (PARTITION BY id ORDER BY timestamp, seq ROWS UNBOUNDED PRECEDING) AS b
+m AS (
+  SELECT *, max(CASE WHEN lower(CAST(temperature AS VARCHAR)) = 'nan' THEN NULL ELSE temperature END)
+              OVER (PARTITION BY id ORDER BY timestamp, seq ROWS UNBOUNDED PRECEDING) AS top
   FROM r
+),
+w AS (
+  SELECT *, last_value(CASE WHEN temperature = top THEN seq END IGNORE NULLS)
+              OVER (PARTITION BY id ORDER BY timestamp, seq ROWS UNBOUNDED PRECEDING) AS winner
+  FROM m
 )
-SELECT best.id, w.timestamp, w.temperature FROM best JOIN r w ON w.seq = best.b.seq
+SELECT w.id, coalesce(b.timestamp, w.timestamp) AS timestamp, coalesce(b.temperature, w.temperature) AS temperature
+FROM w LEFT JOIN r b ON b.seq = w.winner
