@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -51,12 +52,23 @@ def _norm(v):
     return v
 
 
+def _norm_row(names, row):
+    # Columns named json hold JSON text, compared as parsed JSON.
+    return tuple(
+        _norm(json.loads(x)) if n == "json" and isinstance(x, str) else _norm(x)
+        for n, x in zip(names, row)
+    )
+
+
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in row) for row in df.collect())
+    names = df.columns
+    return Counter(_norm_row(names, row) for row in df.collect())
 
 
 def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(x) for x in row) for row in con.sql(sql).fetchall())
+    rel = con.sql(sql)
+    names = rel.columns
+    return Counter(_norm_row(names, row) for row in rel.fetchall())
 
 
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
