@@ -55,3 +55,20 @@ def test_struct_argmax_with_hot_key(spark):
     w = Window.partitionBy("id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("b", F.max(rank).over(w))
     assert sorted(got.select("seq", "b.seq").collect()) == sorted(want.select("seq", "b.seq").collect())
+
+
+def test_dense_keys_get_narrow_buckets_and_same_result(spark):
+    from tidewatch.operators.running import WIDTH, density_bucket, with_density_width
+
+    random.seed(5)
+    data = [("hot" if i % 3 else f"k{i % 7}", random.randint(0, 1_000_000), float(random.randint(0, 50)), i)
+            for i in range(6000)]
+    df = spark.createDataFrame(data, "id string, ts long, temp double, seq long")
+    sized = with_density_width(df, ["id"], "ts", 1_000_000, 500)
+    widths = {r.id: r[WIDTH] for r in sized.select("id", WIDTH).distinct().collect()}
+    assert widths["hot"] < 1_000_000 and all(w == 1_000_000 for k, w in widths.items() if k != "hot")
+    rank = F.struct(F.col("temp").alias("t"), F.col("ts").alias("ts"), F.col("seq").alias("seq"))
+    got = running_aggregate(sized, ["id"], density_bucket("ts"), ["ts", "seq"], [Running("b", rank, "max")])
+    w = Window.partitionBy("id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("b", F.max(rank).over(w))
+    assert sorted(got.select("seq", "b.seq").collect()) == sorted(want.select("seq", "b.seq").collect())

@@ -8,7 +8,8 @@ Both sides become one tagged stream ordered by ``(key, time, side, tiebreak)`` w
 before probes at equal times, and the matched version is a running maximum of the version
 struct - a bucketed running aggregate, so a key holding a large share of the rows (a bot
 session) is spread over time buckets rather than sorted in one task. The join needs one
-shuffle of the union and no range condition or candidate lists.
+shuffle of the union and no range condition or candidate lists. Keys dense enough to crowd a
+bucket get proportionally narrower buckets.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions import bucket_of
-from tidewatch.operators.running import Running, running_aggregate
+from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
 
 
 def asof_join(
@@ -31,6 +31,7 @@ def asof_join(
     payload: Sequence[str],
     bucket_width: int,
     prefix: str = "v_",
+    target_rows: int = 1_000_000,
 ) -> DataFrame:
     """Left rows with ``{prefix}{time}``, ``{prefix}{tiebreak}`` and ``{prefix}{payload}`` of
     the version in force at their time (NULL when none). Left rows with a NULL key or time
@@ -60,10 +61,12 @@ def asof_join(
         F.lit(None).cast(_struct_type(left, left_cols)).alias("_left"),
         version.alias("_ver"),
     )
-    union = tagged_left.unionByName(tagged_right)
+    union = with_density_width(
+        tagged_left.unionByName(tagged_right), ["_k"], "_t", bucket_width, target_rows
+    )
     order = ["_t", "_side", *[f"_o{i}" for i in range(len(tiebreak))]]
     scanned = running_aggregate(
-        union, ["_k"], bucket_of("_t", bucket_width), order, [Running("_match", F.col("_ver"), "max")]
+        union, ["_k"], density_bucket("_t"), order, [Running("_match", F.col("_ver"), "max")]
     )
     matched = scanned.where(F.col("_side") == 1).select(
         *[F.col(f"_left.{c}").alias(c) for c in left_cols],

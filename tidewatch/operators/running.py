@@ -60,6 +60,44 @@ def _combine(how: How, carry: Column, local: Column) -> Column:
     )
 
 
+WIDTH = "_run_width"
+
+
+def with_density_width(
+    df: DataFrame, keys: Sequence[str], time: str, base_width: int, target_rows: int
+) -> DataFrame:
+    """Add ``_run_width``: a per-key bucket width for ``time`` that keeps buckets near
+    ``target_rows`` rows.
+
+    Most keys use ``base_width``. A key with more than ``target_rows`` rows whose rows would
+    crowd a base bucket beyond the target gets ``span * target_rows / rows`` instead (at least
+    1), so a key holding a third of a very large table is cut into proportionally narrow
+    buckets. Only such *dense* keys are looked up, and there are at most
+    ``total rows / target_rows`` of them, so the lookup table is broadcast; the stats come from
+    a partial aggregate with one row per key.
+    """
+    t = F.col(time)
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(t) - F.min(t) + F.lit(1)).alias("_span")
+    )
+    dense = stats.where(
+        (F.col("_n") > F.lit(target_rows))
+        & (F.col("_n") * F.lit(base_width) > F.lit(target_rows) * F.col("_span"))
+    ).select(
+        *keys,
+        F.greatest(F.lit(1), F.floor(F.col("_span") * F.lit(target_rows) / F.col("_n"))).cast("long").alias(WIDTH),
+    )
+    if not keys:
+        raise ValueError("density widths need a key")
+    joined = df.join(F.broadcast(dense), on=list(keys), how="left")
+    return joined.withColumn(WIDTH, F.coalesce(F.col(WIDTH), F.lit(base_width).cast("long")))
+
+
+def density_bucket(time: str) -> Column:
+    """The bucket of ``time`` under the width added by ``with_density_width``."""
+    return F.floor(F.col(time) / F.col(WIDTH)).cast("long")
+
+
 def _window(keys: Sequence[str], *order: Column | str):
     return (Window.partitionBy(*keys) if keys else Window).orderBy(*order)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of, fire_message, split_tokens, to_celsius
 from tidewatch.operators.intervals import merge_intervals, next_in_order, range_lookup
-from tidewatch.operators.running import Running, running_aggregate
+from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
 from tidewatch.operators.windows import early_counts, tumbling
 from tidewatch.session import configure
 from tidewatch.sources import tables as T
@@ -28,6 +28,8 @@ WATERMARK_MS = 5_000  # bounded disorder of the reading feed
 # Bucket widths of the two-level scans: a bucket bounds the rows one task scans for one key.
 TIME_BUCKET_MS = 60_000
 SEQ_BUCKET = 1_000_000
+# Dense keys get narrower time buckets so that a bucket holds about this many rows.
+BUCKET_TARGET_ROWS = 1_000_000
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,13 +133,17 @@ def warm_sensor_tokens(
 
 
 def sensor_record_highs(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = TIME_BUCKET_MS
+    spark: SparkSession,
+    tables_dir: str,
+    bucket_ms: int = TIME_BUCKET_MS,
+    target_rows: int = BUCKET_TARGET_ROWS,
 ) -> DataFrame:
     """After each reading, the hottest reading of its sensor so far in (timestamp, seq) order.
 
     A running arg-max: the maximum of ``(not NaN, temperature, timestamp, seq)`` so that NaN
     ranks lowest and the later reading wins a tie. Computed as a bucketed two-level scan, so a
-    sensor holding a large share of the feed is spread over many tasks.
+    sensor holding a large share of the feed is spread over many tasks; dense sensors get
+    narrower buckets so that one bucket stays near ``target_rows`` rows.
     """
     counted = T.counted_readings(_readings(spark, tables_dir))
     t = F.col("temperature")
@@ -149,12 +155,11 @@ def sensor_record_highs(
         F.col("seq").alias("seq"),
         t.alias("temperature"),
     )
+    sized = with_density_width(
+        counted.select("id", "timestamp", "temperature", "seq"), ["id"], "timestamp", bucket_ms, target_rows
+    )
     out = running_aggregate(
-        counted.select("id", "timestamp", "temperature", "seq"),
-        ["id"],
-        bucket_of("timestamp", bucket_ms),
-        ["timestamp", "seq"],
-        [Running("best", rank, "max", "inclusive")],
+        sized, ["id"], density_bucket("timestamp"), ["timestamp", "seq"], [Running("best", rank, "max", "inclusive")]
     )
     return out.select("id", F.col("best.ts").alias("timestamp"), F.col("best.temperature").alias("temperature"))
 

@@ -54,11 +54,15 @@ def valid_switch() -> Column:
 def once_per_seq(df: DataFrame) -> DataFrame:
     """Keep one row per source offset.
 
-    A replayed row is an exact copy with the same ``seq``. ``dropDuplicates`` is a hash
-    aggregate: copies collapse map-side before the shuffle on ``seq``, so even a very large
-    group of copies costs one row per map task.
+    A replayed row is an exact copy of its original, same ``seq`` included, so keeping one row
+    per distinct *row* keeps exactly one row per ``seq``. Grouping on the columns alone (no
+    aggregate over them) lets Spark plan a hash aggregate instead of sorting the table; copies
+    collapse map-side before the shuffle, so even a very large group of copies costs one row
+    per map task. Callers pass ``seq`` along with the columns they need.
     """
-    return df.dropDuplicates(["seq"])
+    if "seq" not in df.columns:
+        raise ValueError("once_per_seq needs the seq column")
+    return df.dropDuplicates()
 
 
 def with_event_time(df: DataFrame, millis: str = "timestamp", name: str = "event_time") -> DataFrame:
