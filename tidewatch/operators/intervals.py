@@ -121,10 +121,17 @@ def range_lookup(
         F.col(end).alias("_iv_until"),
         *[F.col(p) for p in payload],
     )
+    # One pass over the (small) interval side gives the open-ended bucket and the exact size of
+    # the exploded table, which decides between broadcast and the salted shuffle.
+    f, u = F.col("_iv_from"), F.col("_iv_until")
+    spans = F.when(u.isNull(), F.lit(1)).when(
+        u > f, bucket_of(u - 1, width) - bucket_of(f, width) + 1
+    ).otherwise(F.lit(0))
+    last_from, rows = iv.agg(F.max(f), F.sum(spans)).first()
+    rows = rows or 0
     last_bucket = None
-    if not keys:
-        last_from = iv.agg(F.max("_iv_from")).first()[0]
-        last_bucket = None if last_from is None else last_from // width
+    if not keys and last_from is not None:
+        last_bucket = last_from // width
     exploded = explode_buckets(iv, "_iv_from", "_iv_until", width, last_bucket)
 
     t = F.col(time)
@@ -140,7 +147,6 @@ def range_lookup(
         exploded["_iv_until"].isNull() | (probe[time] < exploded["_iv_until"]),
     ]
 
-    rows = exploded.count()
     if rows <= broadcast_rows:
         joined = probe.join(F.broadcast(exploded), on=_and(cond), how=how)
     else:
