@@ -146,3 +146,27 @@ def test_decode_splits_accepted_and_rejected(spark, tables):
     assert set(acc) == {0, 1} and rej == set(range(2, len(values)))
     assert acc[0].params == {"a": "1", "b": '{"c":2}'} and acc[0].eventTime == 1
     assert all(acc[1][c] is None for c in ("app", "eventTime", "params", "sessionId"))
+
+
+def test_session_table_merges_are_idempotent_and_order_free(spark, tmp_path):
+    import datetime as dt
+
+    from tidewatch.sources import schemas
+
+    ts = dt.datetime(2026, 3, 2)
+    older = [("sessionStart", 0, 0, ts, _event("S1", 100, "sessionStart", {"userAgent": "old"})),
+             ("sessionStart", 0, 1, ts, _event("S2", 50, "sessionStart", {"userAgent": "only"}))]
+    newer = [("sessionStart", 1, 0, ts, _event("S1", 200, "sessionStart", {"userAgent": "new"})),
+             ("sessionStart", 1, 1, ts, "{bad"), ("addToCart", 0, 5, ts, _event("S1", 300, "addToCart", {}))]
+    a = spark.createDataFrame(older, schemas.TOPIC_RECORDS)
+    b = spark.createDataFrame(newer, schemas.TOPIC_RECORDS)
+
+    def final(path, batches):
+        for batch in batches:
+            C.merge_session_batch(spark, path, batch)
+        return sorted((r.sessionId, r.params["userAgent"]) for r in C.read_session_table(spark, path).collect())
+
+    want = [("S1", "new"), ("S2", "only")]
+    assert final(str(tmp_path / "t1"), [a, b, b]) == want
+    assert final(str(tmp_path / "t2"), [b, a]) == want
+    assert final(str(tmp_path / "t3"), [a, b, a]) == want
