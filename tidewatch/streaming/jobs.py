@@ -6,7 +6,7 @@
 Each ``--source`` names a table and the folder its Parquet files arrive in. The job runs until
 stopped (``--trigger processing:5s``) or drains what is there and ends (``--trigger now``);
 restarting with the same checkpoint resumes where it stopped, without losing or repeating
-output.
+output. State is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tidewatch.session import configure
+from tidewatch.session import configure_streaming
 from tidewatch.sources.tables import read_stream_table
 from tidewatch.streaming import clickstream as SC
 from tidewatch.streaming import sensors as SS
@@ -73,7 +73,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", default="processing:5 seconds")
     args = parser.parse_args(argv)
     sources = dict(s.split("=", 1) for s in args.source)
-    spark = configure(SparkSession.builder.appName(f"tidewatch-{args.job}").getOrCreate())
+    # RocksDB keeps per-key state (waiting rows, version histories) off the JVM heap.
+    spark = configure_streaming(SparkSession.builder.appName(f"tidewatch-{args.job}").getOrCreate())
     query = start(spark, args.job, sources, args.sink, args.checkpoint, _trigger(args.trigger))
     query.awaitTermination()
 
