@@ -58,12 +58,6 @@ def decode(records: DataFrame) -> DataFrame:
     return d.where("accepted").select("topic", "partition", "offset", *event_columns())
 
 
-def decode_with_time(records: DataFrame) -> DataFrame:
-    """Accepted events that also keep the record's append ``timestamp``."""
-    d = with_decoded(records)
-    return d.where("accepted").select("topic", "partition", "offset", "timestamp", *event_columns())
-
-
 def rejects(records: DataFrame) -> DataFrame:
     """Records that do not decode, with their position and raw value unchanged."""
     d = with_decoded(records)
