@@ -35,9 +35,20 @@ SESSION_TOPIC = "sessionStart"
 CART_TOPIC = "addToCart"
 
 
+def _parse_once(expr: Column) -> Column:
+    """Keep an expensive expression in the projection that computes it.
+
+    Catalyst pushes filters below projections and inlines the projected expression into every
+    reference, which would parse each JSON value once per use (the acceptance test alone uses
+    it twice). A predicate that depends on the partition id is nondeterministic, so filters stay
+    above the projection and the value is parsed once per record.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)
+
+
 def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded event struct and the ``accepted`` flag to each record."""
-    decoded = F.from_json(F.col(value), _SCHEMA, _OPTIONS)
+    decoded = _parse_once(F.from_json(F.col(value), _SCHEMA, _OPTIONS))
     v = F.col(value)
     accepted = (
         F.col(DECODED).isNotNull()
