@@ -56,6 +56,9 @@ JOBS: dict[str, tuple[Job, Job | None]] = {
 def run(spark: SparkSession, job: str, tables: str, out: str, fmt: str = "parquet", table: str | None = None) -> None:
     result, rejects = JOBS[job]
     df = result(spark, tables)
+    if out == "-":
+        df.show(n=50, truncate=False)
+        return
     target = f"{out.rstrip('/')}/{job}"
     if job == "route_events":
         df.write.mode("overwrite").partitionBy("destination").format(fmt).save(target)
@@ -71,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
-    parser.add_argument("--out", required=True, help="output folder")
+    parser.add_argument("--out", required=True, help="output folder, or - to print the first rows")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--table", default=None, help="also save the result as this table")
     args = parser.parse_args(argv)

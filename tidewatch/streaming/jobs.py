@@ -53,6 +53,11 @@ def _trigger(text: str) -> dict:
 def start(spark: SparkSession, job: str, sources: dict[str, str], sink: str, checkpoint: str, trigger: dict):
     tables, kind, build = JOBS[job]
     streams = [read_stream_table(spark, sources[t], t) for t in tables]
+    if sink == "-" and kind == "append":
+        return (
+            build(*streams).writeStream.format("console").option("truncate", "false")
+            .option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger).start()
+        )
     if kind == "append":
         return SS.run_append(build(*streams), sink, checkpoint, trigger)
     if kind == "two":
@@ -68,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--source", action="append", required=True, help="table=folder, once per input table")
-    parser.add_argument("--sink", required=True)
+    parser.add_argument("--sink", required=True, help="output folder, or - to print appended rows")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--trigger", default="processing:5 seconds")
     args = parser.parse_args(argv)
