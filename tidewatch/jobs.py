@@ -2,7 +2,8 @@
 
     python -m tidewatch.jobs avg_celsius --tables /data/tables --out /data/out
 
-Each job writes its result to ``{out}/{job}`` as Parquet (``--format`` changes that), and jobs
+Each job writes its result to ``{out}/{job}`` as Parquet (``--format`` changes that); the
+folder must not exist yet, since the runner never replaces data it did not write. Jobs
 with a reject or quarantine table also write ``{out}/{job}_rejects``. ``route_events`` writes
 one folder per destination (``destination=<eventName>``); ``latest_session_version`` is also
 saved as a table when ``--table`` is given.
@@ -59,15 +60,16 @@ def run(spark: SparkSession, job: str, tables: str, out: str, fmt: str = "parque
     if out == "-":
         df.show(n=50, truncate=False)
         return
+    # Outputs must not exist yet: the runner never replaces data it did not write.
     target = f"{out.rstrip('/')}/{job}"
     if job == "route_events":
-        df.write.mode("overwrite").partitionBy("destination").format(fmt).save(target)
+        df.write.mode("errorifexists").partitionBy("destination").format(fmt).save(target)
     else:
-        df.write.mode("overwrite").format(fmt).save(target)
+        df.write.mode("errorifexists").format(fmt).save(target)
     if rejects is not None:
-        rejects(spark, tables).write.mode("overwrite").format(fmt).save(f"{target}_rejects")
+        rejects(spark, tables).write.mode("errorifexists").format(fmt).save(f"{target}_rejects")
     if table and job == "latest_session_version":
-        df.write.mode("overwrite").saveAsTable(table)
+        df.write.mode("errorifexists").saveAsTable(table)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -18,7 +18,7 @@ from tidewatch.sources import events as E
 from tidewatch.sources.schemas import CART_PARAMS, SESSION_PARAMS
 from tidewatch.streaming import processors as P
 from tidewatch.streaming.shipping import ship_processors
-from tidewatch.streaming.sinks import start_append, start_batches
+from tidewatch.streaming.sinks import start_append, start_outputs
 
 CART_WATERMARK = "15001 milliseconds"
 SESSION_WATERMARK = "1 millisecond"
@@ -33,9 +33,10 @@ def decode_outputs(records: DataFrame):
     return records, outputs
 
 
-def run_decode(records: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def run_decode(records: DataFrame, root: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
+    """Accepted events to ``{root}/accepted`` and rejects to ``{root}/rejects``, each once."""
     stream, outputs = decode_outputs(records)
-    return start_batches(stream, outputs, root, checkpoint, trigger)
+    return start_outputs(stream, outputs, root, checkpoint, trigger)
 
 
 def route_events_stream(records: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ def main(argv: list[str] | None = None) -> None:
     sources = dict(s.split("=", 1) for s in args.source)
     # RocksDB keeps per-key state (waiting rows, version histories) off the JVM heap.
     spark = configure_streaming(SparkSession.builder.appName(f"tidewatch-{args.job}").getOrCreate())
-    query = start(spark, args.job, sources, args.sink, args.checkpoint, _trigger(args.trigger))
-    query.awaitTermination()
+    started = start(spark, args.job, sources, args.sink, args.checkpoint, _trigger(args.trigger))
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
 
 
 if __name__ == "__main__":

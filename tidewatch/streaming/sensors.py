@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidewatch.functions import fire_message, split_tokens, to_celsius
 from tidewatch.sources import tables as T
 from tidewatch.streaming import processors as P
-from tidewatch.streaming.sinks import start_append, start_batches
+from tidewatch.streaming.sinks import start_append, start_outputs
 from tidewatch.streaming.shipping import ship_processors
 
 DELAY_MS = 5_000
@@ -96,9 +96,10 @@ def scan_control_outputs(control: DataFrame, horizon: int = COPY_HORIZON):
     return once, outputs
 
 
-def run_two_outputs(stream_and_outputs, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def run_two_outputs(stream_and_outputs, root: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
+    """Start the clean and the reject output, each an exactly-once file sink under ``root``."""
     once, outputs = stream_and_outputs
-    return start_batches(once, outputs, root, checkpoint, trigger)
+    return start_outputs(once, outputs, root, checkpoint, trigger)
 
 
 def warm_sensor_tokens_stream(readings: DataFrame, threshold: float = 25.0, horizon: int = COPY_HORIZON) -> DataFrame:

@@ -2,9 +2,9 @@
 
 * Append sinks use Spark's file sink, whose metadata log commits each micro-batch once, so a
   restart never duplicates or loses output files.
-* Jobs with two outputs (clean rows and rejects) write through ``foreachBatch`` into one folder
-  per micro-batch and output, ``{root}/{output}/batch_id={n}``, in overwrite mode: a batch that
-  is re-run after a failure replaces its own earlier attempt, which makes the write idempotent.
+* Jobs with two outputs (clean rows and rejects) run one file-sink query per output, at
+  ``{root}/{output}`` with checkpoint ``{checkpoint}/{output}``. Each keeps its own offsets and
+  commit log, so either can restart on its own and nothing already written is ever deleted.
 """
 
 from __future__ import annotations
@@ -41,35 +41,24 @@ def start_append(
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def start_batches(
+def start_outputs(
     df: DataFrame,
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
     root: str,
     checkpoint: str,
     trigger: Trigger | None = None,
     fmt: str = "parquet",
-) -> StreamingQuery:
-    """Write several outputs derived from each micro-batch, idempotently per batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, derive in outputs.items():
-                derive(batch).write.mode("overwrite").format(fmt).save(f"{root}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return (
-        df.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "1 second"}))
-        .start()
-    )
+) -> list[StreamingQuery]:
+    """Start one exactly-once file-sink query per derived output of the stream."""
+    return [
+        start_append(derive(df), f"{root}/{name}", f"{checkpoint}/{name}", trigger, fmt)
+        for name, derive in outputs.items()
+    ]
 
 
-def read_batches(spark: SparkSession, root: str, output: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read back one output written by ``start_batches`` (all committed batches)."""
-    return spark.read.schema(schema).format(fmt).load(f"{root}/{output}/batch_id=*")
+def read_output(spark: SparkSession, root: str, output: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read back the committed rows of one output written by ``start_outputs``."""
+    return spark.read.schema(schema).format(fmt).load(f"{root}/{output}")
 
 
 def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
