@@ -35,20 +35,16 @@ SESSION_TOPIC = "sessionStart"
 CART_TOPIC = "addToCart"
 
 
-def _parse_once(expr: Column) -> Column:
-    """Keep an expensive expression in the projection that computes it.
+def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded event struct and the ``accepted`` flag to each record.
 
-    Catalyst pushes filters below projections and inlines the projected expression into every
-    reference, which would parse each JSON value once per use (the acceptance test alone uses
-    it twice). A predicate that depends on the partition id is nondeterministic, so filters stay
-    above the projection and the value is parsed once per record.
+    The JSON is parsed once per record. Catalyst pushes filters below projections and inlines
+    the projected expression into every reference, which would parse each value once per use
+    (the acceptance test alone uses it twice). Generating the struct with a one-element
+    ``explode`` keeps it in one place: filters on generated columns stay above the generator,
+    and the plan stays deterministic, so a lost task recomputes exactly the same rows.
     """
-    return F.when(F.spark_partition_id() >= 0, expr)
-
-
-def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add the decoded event struct and the ``accepted`` flag to each record."""
-    decoded = _parse_once(F.from_json(F.col(value), _SCHEMA, _OPTIONS))
+    decoded = F.from_json(F.col(value), _SCHEMA, _OPTIONS)
     v = F.col(value)
     accepted = (
         F.col(DECODED).isNotNull()
@@ -56,7 +52,8 @@ def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
         & v.isNotNull()
         & v.rlike(_ONE_OBJECT)
     )
-    return records.withColumn(DECODED, decoded).withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+    parsed = records.select("*", F.explode(F.array(decoded)).alias(DECODED))
+    return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 
 
 def event_columns() -> list[Column]:
