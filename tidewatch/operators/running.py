@@ -9,7 +9,9 @@ Here the order is cut into *buckets* (a coarse, non-decreasing function of the o
 
 1. each ``(key, bucket)`` partition is scanned on its own with a window function, which
    bounds a task by the rows of one bucket of one key;
-2. a summary of one row per ``(key, bucket)`` is built with a partial (map-side) aggregate;
+2. the same window pass also gives each ``(key, bucket)`` its total (a whole-partition frame),
+   and a summary of one row per ``(key, bucket)`` is read off the already partitioned and
+   sorted window output, so the input is neither re-read nor shuffled again;
 3. the summary is scanned per key along the buckets, giving each bucket the total of all
    earlier buckets (its *carry*). The summary has one row per bucket, so its size follows the
    span of the order divided by the bucket width, not the number of rows;
@@ -64,7 +66,12 @@ WIDTH = "_run_width"
 
 
 def with_density_width(
-    df: DataFrame, keys: Sequence[str], time: str, base_width: int, target_rows: int
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    base_width: int,
+    target_rows: int,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_run_width``: a per-key bucket width for ``time`` that keeps buckets near
     ``target_rows`` rows.
@@ -74,10 +81,12 @@ def with_density_width(
     1), so a key holding a third of a very large table is cut into proportionally narrow
     buckets. Only such *dense* keys are looked up, and there are at most
     ``total rows / target_rows`` of them, so the lookup table is broadcast; the stats come from
-    a partial aggregate with one row per key.
+    a partial aggregate with one row per key. The statistics only size buckets, so they may
+    be taken from ``stats_from`` - for example the raw scan before de-duplication - which
+    saves a second pass through the de-duplicating shuffle.
     """
     t = F.col(time)
-    stats = df.groupBy(*keys).agg(
+    stats = (df if stats_from is None else stats_from).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), (F.max(t) - F.min(t) + F.lit(1)).alias("_span")
     )
     dense = stats.where(
@@ -119,19 +128,22 @@ def running_aggregate(
     part = [*keys, BUCKET]
     detail = df.withColumn(BUCKET, bucket)
 
-    local_cols = []
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    window_cols = []
     for s in specs:
+        window_cols.append(_AGG[s.how](s.value).over(whole).alias(f"_run_total_{s.name}"))
         if s.frame == "key":
             continue
         end = Window.currentRow if s.frame == "inclusive" else -1
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        local_cols.append(_AGG[s.how](s.value).over(w).alias(f"_run_local_{s.name}"))
-    detail = detail.select("*", *local_cols)
-
-    totals = (
-        df.withColumn(BUCKET, bucket)
-        .groupBy(*part)
-        .agg(*[_AGG[s.how](s.value).alias(f"_run_total_{s.name}") for s in specs])
+        w = ordered.rowsBetween(Window.unboundedPreceding, end)
+        window_cols.append(_AGG[s.how](s.value).over(w).alias(f"_run_local_{s.name}"))
+    detail = detail.select("*", *window_cols)
+
+    # One row per (key, bucket): every row of a bucket carries the same total.
+    pick = {"max": F.max, "min": F.min, "sum": F.max}
+    totals = detail.groupBy(*part).agg(
+        *[pick[s.how](f"_run_total_{s.name}").alias(f"_run_total_{s.name}") for s in specs]
     )
     carry_cols = []
     for s in specs:

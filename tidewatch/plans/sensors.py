@@ -145,7 +145,8 @@ def sensor_record_highs(
     sensor holding a large share of the feed is spread over many tasks; dense sensors get
     narrower buckets so that one bucket stays near ``target_rows`` rows.
     """
-    counted = T.counted_readings(_readings(spark, tables_dir))
+    usable = _readings(spark, tables_dir).where(T.usable_reading())
+    counted = T.once_per_seq(usable).select("id", "timestamp", "temperature", "seq")
     t = F.col("temperature")
     nan = F.isnan(t)
     rank = F.struct(
@@ -155,9 +156,7 @@ def sensor_record_highs(
         F.col("seq").alias("seq"),
         t.alias("temperature"),
     )
-    sized = with_density_width(
-        counted.select("id", "timestamp", "temperature", "seq"), ["id"], "timestamp", bucket_ms, target_rows
-    )
+    sized = with_density_width(counted, ["id"], "timestamp", bucket_ms, target_rows, stats_from=usable)
     out = running_aggregate(
         sized, ["id"], density_bucket("timestamp"), ["timestamp", "seq"], [Running("best", rank, "max", "inclusive")]
     )
