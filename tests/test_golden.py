@@ -170,3 +170,23 @@ def test_session_table_merges_are_idempotent_and_order_free(spark, tmp_path):
     assert final(str(tmp_path / "t1"), [a, b, b]) == want
     assert final(str(tmp_path / "t2"), [b, a]) == want
     assert final(str(tmp_path / "t3"), [a, b, a]) == want
+
+
+def test_export_round_trips_through_decoding(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    import support
+    from tidewatch.sources import events as E
+
+    d = os.path.join(support.data_root(), "sf0.01")
+    decoded = C.decode_events(spark, d)
+    exported = C.encode_events(spark, d)
+    again = E.decode(exported.select("topic", "partition", "offset", F.lit(None).cast("timestamp").alias("timestamp"),
+                                     F.col("json").alias("value")))
+    from tidewatch.sources.schemas import EVENT_FIELDS
+    cols = ["topic", "partition", "offset", *EVENT_FIELDS]
+    a = support.spark_rows(decoded.select(*cols))
+    b = support.spark_rows(again.select(*cols))
+    assert a == b and sum(a.values()) == exported.count()
