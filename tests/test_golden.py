@@ -114,6 +114,7 @@ def test_split_ids_positions(spark, tables):
 
 
 def _event(session, t, name, params, extra=""):
+    """A made-up event payload for the tests."""
     import json
     return json.dumps({"app": "shop", "channel": "WEB", "deviceId": "d", "sessionId": session, "eventId": "e",
                        "eventTime": t, "eventName": name, "params": params}) + extra
@@ -127,7 +128,7 @@ def test_asof_cart_attribution(spark, tables):
     recs = [("sessionStart", 0, i, ts, _event(s, t, "sessionStart", {"userAgent": ua}))
             for i, (s, t, ua) in enumerate(starts)]
     recs += [("addToCart", 1, i, ts, _event(s, t, "addToCart", {"quantity": "1"})) for i, (s, t) in enumerate(cart_list)]
-    recs += [("addToCart", 1, 99, ts, "{bad")]
+    recs += [("addToCart", 1, 99, ts, "{bad")]  # a made-up malformed record
     d = tables(topic_records=recs)
     got = sorted(((r.sessionId or ""), r.userAgent or "-") for r in C.cart_attribution(spark, d).collect())
     assert got == sorted([("S1", "-"), ("S1", "Chrome"), ("S3", "-"), ("S1", "Chrome"), ("S1", "Safari"), ("", "-")])
@@ -138,6 +139,7 @@ def test_asof_cart_attribution(spark, tables):
 def test_decode_splits_accepted_and_rejected(spark, tables):
     import datetime as dt
     ts = dt.datetime(2026, 3, 2)
+    # Made-up payloads for the test, several deliberately malformed.
     values = ['{"eventTime":1,"params":{"a":1,"b":{"c":2}},"x":1}', "{}", '{"eventTime":"12","params":{"a":"1"}}',
               "{bad", "null", "", '[{"eventTime":1}]', '{"eventTime":1.5}', '{"params":"x"}', '{"app":"x"} tail']
     d = tables(topic_records=[("t", 0, i, ts, v) for i, v in enumerate(values)])
@@ -156,6 +158,7 @@ def test_session_table_merges_are_idempotent_and_order_free(spark, tmp_path):
     ts = dt.datetime(2026, 3, 2)
     older = [("sessionStart", 0, 0, ts, _event("S1", 100, "sessionStart", {"userAgent": "old"})),
              ("sessionStart", 0, 1, ts, _event("S2", 50, "sessionStart", {"userAgent": "only"}))]
+    # Made-up records for the test; one is deliberately malformed.
     newer = [("sessionStart", 1, 0, ts, _event("S1", 200, "sessionStart", {"userAgent": "new"})),
              ("sessionStart", 1, 1, ts, "{bad"), ("addToCart", 0, 5, ts, _event("S1", 300, "addToCart", {}))]
     a = spark.createDataFrame(older, schemas.TOPIC_RECORDS)
