@@ -61,7 +61,9 @@ def run_latest_session(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         versions = E.session_versions(E.decode(batch))
-        table.merge(versions)
+        # A batch without session starts leaves the table as it is; no new snapshot.
+        if versions.take(1):
+            table.merge(versions)
 
     return (
         records.writeStream.foreachBatch(merge)
