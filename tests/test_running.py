@@ -72,3 +72,14 @@ def test_dense_keys_get_narrow_buckets_and_same_result(spark):
     w = Window.partitionBy("id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("b", F.max(rank).over(w))
     assert sorted(got.select("seq", "b.seq").collect()) == sorted(want.select("seq", "b.seq").collect())
+
+
+def test_keyless_scan_with_small_fanout_matches_brute_force(spark):
+    rng = random.Random(8)
+    data = [(0, rng.randint(0, 3000), rng.choice([None, rng.randint(-50, 50)]), i) for i in range(1500)]
+    df = spark.createDataFrame(data, "k int, t int, v int, seq int").repartition(4)
+    for how, frame in [("max", "exclusive"), ("sum", "inclusive"), ("min", "key")]:
+        got = running_aggregate(df, [], bucket_of("t", 10), ["t", "seq"], [Running("r", F.col("v"), how, frame)],
+                                summary_fanout=3)
+        want = _brute(df, [], ["t", "seq"], how, frame)
+        assert sorted(got.select("seq", "r").collect()) == sorted(want.select("seq", "r").collect()), (how, frame)

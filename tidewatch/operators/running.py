@@ -117,12 +117,18 @@ def running_aggregate(
     bucket: Column,
     order: Sequence[Column | str],
     specs: Sequence[Running],
+    summary_fanout: int = 1024,
+    _level: int = 0,
 ) -> DataFrame:
     """Add one column per spec holding its running aggregate along ``order`` within ``keys``.
 
     ``bucket`` must be non-decreasing along ``order`` within a key, and neither keys nor bucket
     may be NULL (such rows are dropped). ``order`` should be unique within a key so that the
     result does not depend on the physical layout.
+
+    Without keys the bucket summary has no key to spread it either, so its carry is computed
+    by the same scan one level up, over groups of ``summary_fanout`` buckets: no task ever holds
+    more than one group of one level.
     """
     keys = list(keys)
     part = [*keys, BUCKET]
@@ -145,15 +151,18 @@ def running_aggregate(
     totals = detail.groupBy(*part).agg(
         *[pick[s.how](f"_run_total_{s.name}").alias(f"_run_total_{s.name}") for s in specs]
     )
-    carry_cols = []
-    for s in specs:
-        total = F.col(f"_run_total_{s.name}")
-        if s.frame == "key":
-            w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        else:
-            w = _window(keys, BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        carry_cols.append(_AGG[s.how](total).over(w).alias(f"_run_carry_{s.name}"))
-    carry = totals.select(*part, *carry_cols)
+    if not keys and _level == 0:
+        carry = _keyless_carry(totals, specs, summary_fanout)
+    else:
+        carry_cols = []
+        for s in specs:
+            total = F.col(f"_run_total_{s.name}")
+            if s.frame == "key":
+                w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+            else:
+                w = _window(keys, BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+            carry_cols.append(_AGG[s.how](total).over(w).alias(f"_run_carry_{s.name}"))
+        carry = totals.select(*part, *carry_cols)
 
     out = detail.join(carry, on=part, how="inner")
     results = []
@@ -164,3 +173,17 @@ def running_aggregate(
         else:
             results.append(_combine(s.how, c, F.col(f"_run_local_{s.name}")).alias(s.name))
     return out.select(*df.columns, *results)
+
+
+def _keyless_carry(totals: DataFrame, specs: Sequence[Running], fanout: int) -> DataFrame:
+    """Carry of each bucket of a key-less scan: the running aggregate of the bucket totals,
+    excluding the bucket itself, computed as a bucketed scan over groups of buckets."""
+    level = totals.withColumnRenamed(BUCKET, "_run_b")
+    up_specs = []
+    for s in specs:
+        frame = "key" if s.frame == "key" else "exclusive"
+        up_specs.append(Running(f"_run_carry_{s.name}", F.col(f"_run_total_{s.name}"), s.how, frame))
+    scanned = running_aggregate(
+        level, [], F.floor(F.col("_run_b") / F.lit(fanout)).cast("long"), ["_run_b"], up_specs, fanout, _level=1
+    )
+    return scanned.select(F.col("_run_b").alias(BUCKET), *[F.col(f"_run_carry_{s.name}") for s in specs])
