@@ -31,6 +31,8 @@ def test_merge_then_semi_lookup_matches_brute_force_on_both_paths(spark):
     sw_df = spark.createDataFrame(sw, "id string, start long, stop long, seq long")
     merged = merge_intervals(sw_df, ["id"], "start", "stop", "seq", width=7)
     m = sorted(tuple(r) for r in merged.collect())
+    dense = merge_intervals(sw_df, ["id"], "start", "stop", "seq", width=7, target_rows=3)
+    assert sorted(tuple(r) for r in dense.collect()) == m
     for (k1, a1, b1), (k2, a2, b2) in zip(m, m[1:]):
         assert k1 != k2 or b1 < a2  # disjoint and not touching
     probes = [(rng.choice(keys + ["none"]), rng.randint(-10, 2000), i) for i in range(800)]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of
-from tidewatch.operators.running import Running, running_aggregate
+from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
 
 IV_BUCKET = "_iv_bucket"
 IV_SALT = "_iv_salt"
@@ -51,18 +51,26 @@ def next_in_order(
 
 
 def merge_intervals(
-    df: DataFrame, keys: Sequence[str], start: str, end: str, tiebreak: str, width: int
+    df: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    tiebreak: str,
+    width: int,
+    target_rows: int = 1_000_000,
 ) -> DataFrame:
     """Union of ``[start, end)`` intervals per key as maximal disjoint intervals
     ``(keys..., open_from, open_until)``; intervals that overlap or touch merge.
 
     Gaps and islands in two bucketed scans: an interval opens a new island when it starts after
-    every earlier interval of the key has ended; the island is named by its first start.
+    every earlier interval of the key has ended; the island is named by its first start. Keys
+    with very many intervals get narrower buckets.
     """
     s, e = F.col(start), F.col(end)
     order = [s, e, F.col(tiebreak)]
+    df = with_density_width(df, keys, start, width, target_rows)
     step1 = running_aggregate(
-        df, keys, bucket_of(s, width), order, [Running("_prev_end", e, "max", "exclusive")]
+        df, keys, density_bucket(start), order, [Running("_prev_end", e, "max", "exclusive")]
     )
     step1 = step1.withColumn(
         "_new_island", F.col("_prev_end").isNull() | (s > F.col("_prev_end"))
@@ -70,7 +78,7 @@ def merge_intervals(
     step2 = running_aggregate(
         step1,
         keys,
-        bucket_of(s, width),
+        density_bucket(start),
         order,
         [Running("_island", F.when(F.col("_new_island"), s), "max", "inclusive")],
     )
