@@ -60,3 +60,16 @@ def test_adding_a_switch_never_removes_a_gated_reading(spark, tables, tmp_path):
     brute = {(r[0], r[1]) for r in readings
              if any(s[0] == r[0] and s[2] > 0 and s[1] <= r[1] < s[1] + s[2] for s in switches + [extra])}
     assert after == brute
+
+
+def test_file_order_and_layout_do_not_change_results(spark, tmp_path):
+    src = os.path.join(support.data_root(), "sf0.001")
+    for name in ("readings", "smoke_levels", "switches", "triples", "topic_records"):
+        df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        df.orderBy(F.rand(7)).repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    shuffled = str(tmp_path)
+    for job in (S.avg_celsius, S.sensor_record_highs, S.keyed_running_totals, S.control_join,
+                S.gated_readings, S.late_readings, S.sensor_progress_counts):
+        assert support.spark_rows(job(spark, src)) == support.spark_rows(job(spark, shuffled)), job.__name__
+    for job in (C.cart_attribution, C.latest_session_version):
+        assert support.spark_rows(job(spark, src)) == support.spark_rows(job(spark, shuffled)), job.__name__
