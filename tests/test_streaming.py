@@ -65,3 +65,21 @@ def test_running_totals_across_batches_and_restart(spark, tmp_path):
     _run(live.run_append(live.running_totals_stream(stream), str(tmp_path / "out"), str(tmp_path / "ck"), trigger))
     got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == sorted([(1, 2, 2), (2, 3, 1), (2, 5, 1), (1, 7, 2)])
+
+
+def test_live_control_join_ties_and_default(spark, tmp_path):
+    readings = [[("a", BASE + 500, 1.0, 0), ("a", BASE + 2000, 2.0, 1)],
+                [("b", BASE + 4000, float("nan"), 2), ("a", BASE + 9000, 3.0, 3)],
+                [("z", BASE + 10**9, 0.0, 4)]]
+    control = [[(BASE + 2000, "HIGH", 10), (BASE + 2000, "LOW", 11)],
+               [(BASE + 4000, "HIGH", 12), (BASE + 3000, "high", 13)],
+               [(BASE + 10**9, "LOW", 14)]]
+    _write_batches(spark, str(tmp_path / "r"), readings, schemas.READINGS)
+    _write_batches(spark, str(tmp_path / "c"), control, schemas.SMOKE_LEVELS)
+    opts = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"}
+    out = live.control_join_stream(read_stream_table(spark, str(tmp_path / "r"), "readings", **opts),
+                                   read_stream_table(spark, str(tmp_path / "c"), "smoke_levels", **opts), buckets=4)
+    _run(live.run_append(out, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}))
+    got = {r.seq: (r.level, r.temperature) for r in spark.read.parquet(str(tmp_path / "out")).collect() if r.id != "z"}
+    assert {k: v[0] for k, v in got.items()} == {0: "LOW", 1: "LOW", 2: "HIGH", 3: "HIGH"}
+    assert got[2][1] != got[2][1]  # the NaN temperature comes back as NaN
