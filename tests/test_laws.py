@@ -73,3 +73,13 @@ def test_file_order_and_layout_do_not_change_results(spark, tmp_path):
         assert support.spark_rows(job(spark, src)) == support.spark_rows(job(spark, shuffled)), job.__name__
     for job in (C.cart_attribution, C.latest_session_version):
         assert support.spark_rows(job(spark, src)) == support.spark_rows(job(spark, shuffled)), job.__name__
+
+
+def test_session_table_does_not_depend_on_the_batch_split(spark, tmp_path):
+    d = _dir()
+    records = T.read_table(spark, d, "topic_records")
+    hourly = C.backfill_session_table(spark, records, str(tmp_path / "hourly"), batch_hours=1)
+    coarse = C.backfill_session_table(spark, records, str(tmp_path / "coarse"), batch_hours=4)
+    latest = C.latest_session_version(spark, d, view_name=None)
+    a, b, c = (support.spark_rows(x) for x in (hourly, coarse, latest))
+    assert a == b == c
