@@ -21,3 +21,12 @@ def test_runner_writes_result_and_rejects(spark, tmp_path):
     assert routed.count() == C.route_events(spark, tables).count()
     for r in routed.select("destination").distinct().collect():
         assert os.path.isdir(f"{out}/route_events/destination={r.destination}")
+
+
+def test_runner_merges_session_batches_idempotently(spark, tmp_path):
+    tables = os.path.join(support.data_root(), "sf0.001")
+    out = str(tmp_path / "out")
+    jobs.run(spark, "session_versions_upsert", tables, out)
+    jobs.run(spark, "session_versions_upsert", tables, out)
+    got = support.spark_rows(C.read_session_table(spark, f"{out}/session_versions_upsert"))
+    assert got == support.spark_rows(C.latest_session_version(spark, tables, view_name=None))

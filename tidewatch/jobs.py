@@ -4,7 +4,9 @@
 
 Each job writes its result to ``{out}/{job}`` as Parquet (``--format`` changes that); the
 folder must not exist yet, since the runner never replaces data it did not write. Jobs
-with a reject or quarantine table also write ``{out}/{job}_rejects``. ``route_events`` writes
+with a reject or quarantine table also write ``{out}/{job}_rejects``. ``session_versions_upsert``
+merges the records into the keyed session table at ``{out}/session_versions_upsert``, run
+after run. ``route_events`` writes
 one folder per destination (``destination=<eventName>``); ``latest_session_version`` is also
 saved as a table when ``--table`` is given.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.plans import clickstream as C
 from tidewatch.plans import sensors as S
+from tidewatch.sources import tables as T
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,6 +58,12 @@ JOBS: dict[str, tuple[Job, Job | None]] = {
 
 
 def run(spark: SparkSession, job: str, tables: str, out: str, fmt: str = "parquet", table: str | None = None) -> None:
+    if job == "session_versions_upsert":
+        # Incremental load: merge this folder's records into the keyed table kept at
+        # {out}/session_versions_upsert. Re-running the same records changes nothing.
+        records = T.read_table(spark, tables, "topic_records")
+        C.merge_session_batch(spark, f"{out.rstrip('/')}/{job}", records)
+        return
     result, rejects = JOBS[job]
     df = result(spark, tables)
     if out == "-":
@@ -74,7 +83,7 @@ def run(spark: SparkSession, job: str, tables: str, out: str, fmt: str = "parque
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, "session_versions_upsert"]))
     parser.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
     parser.add_argument("--out", required=True, help="output folder, or - to print the first rows")
     parser.add_argument("--format", default="parquet")
