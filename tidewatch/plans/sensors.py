@@ -17,7 +17,7 @@ from tidewatch.operators.windows import early_counts, tumbling
 from tidewatch.session import configure
 from tidewatch.sources import tables as T
 
-# Defaults of the jobs, as the original pipelines set them.
+# Defaults of the jobs.
 THRESHOLD_F = 25.0  # warm readings: temperature >= 25 F
 ALERT_F = 100.0  # fire alerts: temperature > 100 F
 AVG_WINDOW_MS = 1_000  # tumbling average window
