@@ -83,3 +83,22 @@ def test_live_control_join_ties_and_default(spark, tmp_path):
     got = {r.seq: (r.level, r.temperature) for r in spark.read.parquet(str(tmp_path / "out")).collect() if r.id != "z"}
     assert {k: v[0] for k, v in got.items()} == {0: "LOW", 1: "LOW", 2: "HIGH", 3: "HIGH"}
     assert got[2][1] != got[2][1]  # the NaN temperature comes back as NaN
+
+
+def test_live_record_highs_edge_cases_match_batch(spark, tmp_path, tables):
+    from tidewatch.plans import sensors as S
+
+    nan = float("nan")
+    rows = [("s", BASE + 100, nan, 0), ("s", BASE + 200, nan, 1), ("s", BASE + 300, 50.0, 2),
+            ("s", BASE + 7000, 50.0, 3), ("s", BASE + 7100, nan, 4), ("s", BASE + 14000, -459.67, 5),
+            ("s", BASE + 14100, 60.0, 6), ("t", BASE + 14200, nan, 7), ("s", BASE + 21000, 60.0, 8)]
+    batches = [rows[:3], rows[3:5], rows[5:8], rows[8:], [("z", BASE + 10**9, 0.0, 9)]]
+    _write_batches(spark, str(tmp_path / "in"), batches, schemas.READINGS)
+    stream = read_stream_table(spark, str(tmp_path / "in"), "readings", maxFilesPerTrigger="1", recursiveFileLookup="true")
+    _run(live.run_append(live.record_highs_stream(stream), str(tmp_path / "out"), str(tmp_path / "ck"),
+                         {"availableNow": True}))
+    got = sorted((r.id, r.timestamp, repr(r.temperature)) for r in spark.read.parquet(str(tmp_path / "out"))
+                 .where(F.col("id") != "z").collect())
+    want = sorted((r.id, r.timestamp, repr(r.temperature))
+                  for r in S.sensor_record_highs(spark, tables(readings=rows)).collect())
+    assert got == want
