@@ -141,7 +141,9 @@ def test_decode_splits_accepted_and_rejected(spark, tables):
     ts = dt.datetime(2026, 3, 2)
     # Made-up payloads for the test, several deliberately malformed.
     values = ['{"eventTime":1,"params":{"a":1,"b":{"c":2}},"x":1}', "{}", '{"eventTime":"12","params":{"a":"1"}}',
-              "{bad", "null", "", '[{"eventTime":1}]', '{"eventTime":1.5}', '{"params":"x"}', '{"app":"x"} tail']
+              "{bad", "null", "", '[{"eventTime":1}]', '{"eventTime":1.5}', '{"params":"x"}', '{"app":"x"} tail',
+              '{"eventTime":1}{"eventTime":2}', '{"eventTime":1} junk }', '{"eventTime":1},{"eventTime":2}', '{"eventTime":1}] {}',
+              '{"eventTime":1}} {}', '{"eventTime":1},"v":{"eventTime":2}', '{"params":{"a":NaN}}']
     d = tables(topic_records=[("t", 0, i, ts, v) for i, v in enumerate(values)])
     acc = {r.offset: r for r in C.decode_events(spark, d).collect()}
     rej = {r.offset for r in C.rejected_records(spark, d).collect()}

@@ -17,6 +17,7 @@ import argparse
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.plans import clickstream as C
 from tidewatch.plans import sensors as S
@@ -72,6 +73,8 @@ def run(spark: SparkSession, job: str, tables: str, out: str, fmt: str = "parque
     # Outputs must not exist yet: the runner never replaces data it did not write.
     target = f"{out.rstrip('/')}/{job}"
     if job == "route_events":
+        # Folder names cannot tell an empty name from a missing one, so rows hold it as well.
+        df = df.withColumn("eventName", F.col("destination"))
         df.write.mode("errorifexists").partitionBy("destination").format(fmt).save(target)
     else:
         df.write.mode("errorifexists").format(fmt).save(target)

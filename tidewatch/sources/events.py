@@ -27,6 +27,7 @@ _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 # One JSON object and nothing after it, apart from JSON whitespace.
 _ONE_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
@@ -35,6 +36,17 @@ SESSION_TOPIC = "sessionStart"
 CART_TOPIC = "addToCart"
 
 
+def _nothing_after(value: Column) -> Column:
+    """Whether a text that starts with a JSON value holds nothing else.
+
+    Spark's JSON functions stop at the end of the first value. Inside an array the value must be
+    followed by a comma or a bracket, inside an object by a comma or a brace, so only a text
+    without a rest is both an array of one value and an object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return alone & F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+
+
 def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded event struct and the ``accepted`` flag to each record.
 
@@ -51,6 +63,7 @@ def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
         & F.col(f"{DECODED}.{CORRUPT}").isNull()
         & v.isNotNull()
         & v.rlike(_ONE_OBJECT)
+        & _nothing_after(v)
     )
     parsed = records.select("*", F.explode(F.array(decoded)).alias(DECODED))
     return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))

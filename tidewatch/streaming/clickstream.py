@@ -48,8 +48,12 @@ def route_events_stream(records: DataFrame) -> DataFrame:
 
 
 def run_route_events(records: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """One folder per destination (``destination=<eventName>``), each event committed once."""
-    return start_append(route_events_stream(records), path, checkpoint, trigger, partition_by=["destination"])
+    """One folder per destination (``destination=<eventName>``), each event committed once.
+
+    Folder names cannot tell an empty name from a missing one, so rows also hold ``eventName``.
+    """
+    routed = route_events_stream(records).withColumn("eventName", F.col("destination"))
+    return start_append(routed, path, checkpoint, trigger, partition_by=["destination"])
 
 
 def run_latest_session(

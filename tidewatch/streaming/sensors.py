@@ -12,9 +12,8 @@ one millisecond, so every on-time row is kept.
 Replayed copies. A replay repeats a row with its ``seq`` (source offset). Jobs with event time
 drop copies with ``dropDuplicatesWithinWatermark`` on ``seq``: a copy shares its original's
 event time, so it is either caught by the de-duplication state or below the watermark.
-Stateless ingest jobs, which must not drop late rows, de-duplicate on a watermark over ``seq``
-itself (the feed arrives in ``seq`` order): state is kept for ``copy_horizon`` offsets behind
-the newest one, and only a copy can fall behind that.
+Stateless ingest jobs and running totals, which must not drop late rows, remember every ``seq``:
+their state grows with the feed, on the disks of the state store (see ``configure_streaming``).
 """
 
 from __future__ import annotations
@@ -33,23 +32,13 @@ from tidewatch.streaming.shipping import ship_processors
 DELAY_MS = 5_000
 # Spark drops rows at or below the watermark; on-time rows may sit exactly DELAY_MS behind.
 WATERMARK = f"{DELAY_MS + 1} milliseconds"
-# Offsets behind the newest one within which a replayed copy is recognised by stateless ingest.
-COPY_HORIZON = 100_000_000
-# Offsets are mapped to time as epoch ms plus this shift, so that offset 0 lies above Spark's
-# initial watermark (the epoch), at or below which rows would be dropped.
-SEQ_TIME_SHIFT_MS = 1_000_000_000_000
 # Hash buckets that share the global control feed; each holds a copy of every control row.
 CONTROL_BUCKETS = 64
 
 
-def _copy_horizon(df: DataFrame, horizon: int) -> DataFrame:
-    """De-duplicate on ``seq`` with state bounded to ``horizon`` offsets behind the newest."""
-    return (
-        df.withColumn("_seq_time", F.timestamp_millis(F.col("seq") + F.lit(SEQ_TIME_SHIFT_MS)))
-        .withWatermark("_seq_time", f"{horizon} milliseconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_seq_time")
-    )
+def _once(df: DataFrame) -> DataFrame:
+    """One row per ``seq``, however late it or a copy arrives."""
+    return df.dropDuplicates(["seq"])
 
 
 def _event_time(df: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -74,9 +63,9 @@ def counted_reading_stream(readings: DataFrame) -> DataFrame:
 
 # ---- stateless ingest -----------------------------------------------------------------------
 
-def scan_readings_outputs(readings: DataFrame, horizon: int = COPY_HORIZON):
+def scan_readings_outputs(readings: DataFrame):
     """The de-duplicated feed and the two derived outputs: clean rows and the quarantine."""
-    once = _copy_horizon(readings, horizon)
+    once = _once(readings)
     outputs = {
         "clean": lambda b: T.with_event_time(b.where(T.usable_reading())).select(
             "seq", "id", "timestamp", "temperature", "event_time"
@@ -86,8 +75,8 @@ def scan_readings_outputs(readings: DataFrame, horizon: int = COPY_HORIZON):
     return once, outputs
 
 
-def scan_control_outputs(control: DataFrame, horizon: int = COPY_HORIZON):
-    once = _copy_horizon(control, horizon)
+def scan_control_outputs(control: DataFrame):
+    once = _once(control)
     valid = F.coalesce(T.valid_control(), F.lit(False))
     outputs = {
         "clean": lambda b: T.with_event_time(b.where(valid)).select("seq", "timestamp", "level", "event_time"),
@@ -102,11 +91,11 @@ def run_two_outputs(stream_and_outputs, root: str, checkpoint: str, trigger=None
     return start_outputs(once, outputs, root, checkpoint, trigger)
 
 
-def warm_sensor_tokens_stream(readings: DataFrame, threshold: float = 25.0, horizon: int = COPY_HORIZON) -> DataFrame:
+def warm_sensor_tokens_stream(readings: DataFrame, threshold: float = 25.0) -> DataFrame:
     """Tokens of the ids of warm readings; stateless apart from the copy de-duplication."""
     t = F.col("temperature")
     warm = readings.where(T.usable_reading() & (t >= F.lit(threshold)) & ~F.isnan(t))
-    return _copy_horizon(warm, horizon).select(F.explode(split_tokens("id")).alias("token"))
+    return _once(warm).select(F.explode(split_tokens("id")).alias("token"))
 
 
 # ---- watermarked windows --------------------------------------------------------------------
@@ -153,10 +142,10 @@ def record_highs_stream(readings: DataFrame) -> DataFrame:
     ))
 
 
-def running_totals_stream(triples: DataFrame, horizon: int = COPY_HORIZON) -> DataFrame:
+def running_totals_stream(triples: DataFrame) -> DataFrame:
     """Per key f0 in arrival (seq) order: running 64-bit sum of f1 and the key's first f2."""
     ship_processors(triples.sparkSession)
-    once = _copy_horizon(triples, horizon)
+    once = _once(triples)
     return once.groupBy("f0").applyInPandasWithState(
         P.running_totals, P.RUNNING_TOTALS_OUT, P.RUNNING_TOTALS_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -165,13 +154,13 @@ def running_totals_stream(triples: DataFrame, horizon: int = COPY_HORIZON) -> Da
 def control_join_stream(readings: DataFrame, control: DataFrame, buckets: int = CONTROL_BUCKETS) -> DataFrame:
     """Every kept reading with the global smoke level in force at its time (LOW before any).
 
-    Streaming has no broadcast state, so readings are spread over ``buckets`` hash buckets of
-    their id and every control row is copied into each bucket; the control feed is one row a
+    Streaming has no broadcast state, so readings are spread evenly over ``buckets`` buckets
+    by ``seq`` and every control row is copied into each bucket; the control feed is one row a
     second, so the copies stay small while the readings scale out.
     """
     ship_processors(readings.sparkSession)
     r = counted_reading_stream(readings).select(
-        F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("bucket"),
         F.lit(1).alias("side"), "seq", "id", "timestamp", "temperature",
         F.lit(None).cast("string").alias("level"), "event_time",
     )

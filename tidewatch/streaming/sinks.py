@@ -61,11 +61,22 @@ def read_output(spark: SparkSession, root: str, output: str, schema: StructType,
     return spark.read.schema(schema).format(fmt).load(f"{root}/{output}")
 
 
+def keep_progress(spark: SparkSession, batches: int = 100_000) -> None:
+    """Have streams started from now on keep a report of that many micro-batches, not just 100."""
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(batches))
+
+
 def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
-    """Rows each micro-batch dropped as too late, from the query's recent progress."""
+    """Rows that each micro-batch of this run dropped as too late.
+
+    Call ``keep_progress`` before the stream starts. If Spark has let go of the first reports by
+    then, this fails instead of returning the latest ones only.
+    """
+    progress = query.recentProgress
+    if len(progress) >= int(SparkSession.active().conf.get("spark.sql.streaming.numRecentProgressUpdates")):
+        raise RuntimeError("the stream has more micro-batches than reports are kept; see keep_progress")
     rows = []
-    for p in query.recentProgress:
-        d = p
+    for d in progress:
         ops = d.get("stateOperators") or []
         rows.append(
             {
