@@ -3,12 +3,12 @@
 An all-pairs similarity join by prefix filtering. Each document's shingles are put in one global
 order, rare ones first; two similar documents must share a shingle within their prefixes, the
 first quarter of each. So only prefixes are joined, and a candidate pair must also have similar
-lengths (length filter), share enough of the prefixes for the rest to make up the difference
-(positional filter on both suffixes), and pass an exact comparison, made once per pair.
+lengths (length filter), hold the shared shingle at similar places (positional filter), share
+enough of the prefixes for the rest to make up the difference (suffix filter), and pass an exact comparison, made once per pair.
 
 Large groups of copies cost no more than their rows. Exact copies are joined to their smallest
-id straight away. Of the rest, each document is first compared with a few documents that
-share its prefix, chosen alike by all, and the groups so found are marked. Only pairs from different groups remain,
+id straight away. Of the rest, each document is first compared with the smallest document that
+shares its prefix, and the groups so found are marked. Only pairs from different groups remain,
 and those are joined in full, so every link that connects two groups is found.
 
 The order of shingles rests on counters of fixed size for all shingles of the corpus
@@ -35,11 +35,6 @@ THRESHOLD_PERCENT = 75
 #: Counters of shingle frequency, one byte each once they are broadcast.
 COUNTERS = 1 << 22
 _BLOCK = 1 << 16
-#: Ids are ordered by their bits after flipping those of each mask; any masks serve.
-_ORDERS = (0, 0x2B5C9E37A1D4F068, 0x5A5A3C3C96961234, 0x6D2F81B07E4C93A5)
-#: Share of its shingles that a document must have in common with a first one to be compared with it
-#: early; the full join that follows misses nothing.
-_WORTHWHILE = 0.04
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,38 +133,37 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     )
     copies = written(copies, "copies")
 
-    # Prefix shingles that two documents or more share, with some of those documents: the first ones
-    # in several orders of the ids.
-    prefixes = texts.select("id", F.explode(_prefix(levels, F.col("text"), percent)).alias("gram"))
-    firsts = [F.min(F.col("id").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in _ORDERS]
-    shared = prefixes.groupBy("gram").agg(F.count("*").alias("n"), F.array(*firsts).alias("firsts")).where("n > 1").drop("n")
+    # Prefix shingles that two documents or more share, with the smallest such document.
+    prefixes = texts.select("id", F.posexplode(_prefix(levels, F.col("text"), percent)).alias("place", "gram"))
+    shared = prefixes.groupBy("gram").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = written(prefixes.join(shared, "gram").join(copies, "id", "left_anti"), "prefixes")
 
-    # Each document against those it shares most of its prefix with, one for each order.
-    met = rows.select("id", F.posexplode("firsts").alias("k", "first")).where("id != first").groupBy("id", "k", "first").count()
-    met = met.join(sizes.select("id", "n_shingles"), "id").where(F.col("count") >= _WORTHWHILE * F.col("n_shingles"))
-    nearest = met.groupBy("id", "k").agg(F.max_by("first", "count").alias("first"))
-    nearest = nearest.select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
-    found = _links(nearest, texts, percent).union(copies.select("head", "id"))
+    # Each document against the document that is first for most of its prefix.
+    nearest = rows.where("id > first").groupBy("id", "first").count()
+    nearest = nearest.groupBy("id").agg(F.max_by("first", "count").alias("a")).select("a", F.col("id").alias("b"))
+    found = _links(nearest, texts, percent)
     groups = connected(found)
 
     # What may still connect two of those groups.
     group = F.coalesce("component", "id").alias("group")
-    rows = rows.drop("firsts").join(groups, "id", "left").join(sizes.select("id", "n_shingles"), "id").select("gram", "id", "n_shingles", group)
+    rows = rows.join(groups, "id", "left").join(sizes.select("id", "n_shingles"), "id").select("gram", "id", "place", "n_shingles", group)
     mixed = rows.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("gram")
     rows = written(rows.join(mixed, "gram"), "prefixes")
-    a, b = (rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n_shingles", "group")]) for side in "ab")
+    a, b = (rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "place", "n_shingles", "group")]) for side in "ab")
     near = (
         (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
         & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
     )
     rest = [F.floor(F.col(n) * percent / 100.0 + 1e-9) for n in ("n_shingles_a", "n_shingles_b")]
     needed = percent * (F.col("n_shingles_a") + F.col("n_shingles_b")) / (100.0 + percent) - 1e-6
+    # A shared shingle splits both sets; neither part can have more in common than its smaller side.
+    after = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b"))
+    near &= F.least("place_a", "place_b") + after >= needed
     across = (
         a.join(b, "gram").where(near).groupBy("id_a", "id_b", "n_shingles_a", "n_shingles_b").count()
         .where(F.col("count") + F.greatest(*rest) >= needed).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
-    links = found.union(_links(across, texts, percent))
+    links = found.union(_links(across, texts, percent)).union(copies.select("head", "id"))
     groups = connected(links)
     return sizes.join(groups, "id", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
