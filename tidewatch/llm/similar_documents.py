@@ -3,8 +3,9 @@
 An all-pairs similarity join by prefix filtering. Each document's shingles are put in one global
 order, rare ones first; two similar documents must share a shingle within their prefixes, the
 first quarter of each. So only prefixes are joined, and a candidate pair must also have similar
-lengths (length filter), hold the shared shingle at similar places (positional filter), share
-enough of the prefixes for the rest to make up the difference (suffix filter), and pass an exact comparison, made once per pair.
+lengths (length filter), leave room for enough common shingles from the first shared one on
+(positional filter) and from the last one shared that early on (suffix filter), and pass an exact
+comparison, made once per pair.
 
 Large groups of copies cost no more than their rows. Exact copies are joined to their smallest
 id straight away. Of the rest, each document is first compared with the smallest document that
@@ -150,18 +151,19 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     mixed = rows.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("gram")
     rows = written(rows.join(mixed, "gram"), "prefixes")
     a, b = (rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "place", "n_shingles", "group")]) for side in "ab")
+    # The smaller text, a, needs a shorter prefix, as its partner has at least as many shingles.
+    a = a.where((100 + percent) * (F.col("n_shingles_a") - F.col("place_a")) >= 2 * percent * F.col("n_shingles_a"))
     near = (
-        (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
-        & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+        (F.struct("n_shingles_a", "id_a") < F.struct("n_shingles_b", "id_b")) & (F.col("group_a") != F.col("group_b"))
+        & (100 * F.col("n_shingles_a") >= percent * F.col("n_shingles_b"))
     )
-    rest = [F.floor(F.col(n) * percent / 100.0 + 1e-9) for n in ("n_shingles_a", "n_shingles_b")]
-    needed = percent * (F.col("n_shingles_a") + F.col("n_shingles_b")) / (100.0 + percent) - 1e-6
-    # A shared shingle splits both sets; neither part can have more in common than its smaller side.
-    after = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b"))
-    near &= F.least("place_a", "place_b") + after >= needed
+    # From the first shared shingle on, both texts must have room for all that similar ones share.
+    needed = percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    room = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b"))
     across = (
-        a.join(b, "gram").where(near).groupBy("id_a", "id_b", "n_shingles_a", "n_shingles_b").count()
-        .where(F.col("count") + F.greatest(*rest) >= needed).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        a.join(b, "gram").where(near & ((100 + percent) * room >= needed))
+        .groupBy("id_a", "id_b", "n_shingles_a", "n_shingles_b").agg(F.count("*").alias("n"), F.min(room).alias("room"))
+        .where((100 + percent) * (F.col("n") - 1 + F.col("room")) >= needed).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
     links = found.union(_links(across, texts, percent)).union(copies.select("head", "id"))
     groups = connected(links)
