@@ -92,6 +92,17 @@ def test_timed_gate_extends_never_shortens(spark, tables):
                                                        ("s7", 1000, 61000)]
 
 
+def test_very_long_intervals_cost_no_more_than_short_ones(spark, tables):
+    late = 1_772_409_600_000
+    d = tables(
+        smoke_levels=[(0, "HIGH", 0), (late + 5, "LOW", 1)],
+        switches=[("a", 0, 10**15, 0), ("b", late, 10, 1)],
+        readings=[("a", late, 101.0, 0), ("b", late + 9, 101.0, 1), ("b", late + 10, 101.0, 2), ("a", -1, 1.0, 3)],
+    )
+    assert {r.seq: r.level for r in S.control_join(spark, d).collect()} == {0: "HIGH", 1: "LOW", 2: "LOW", 3: "LOW"}
+    assert sorted((r.id, r.timestamp) for r in S.gated_readings(spark, d).collect()) == [("a", late), ("b", late + 9)]
+
+
 @pytest.mark.parametrize("lag, expected", [
     (5000, [(23000, 2), (24000, 2)] + [(e, 3) for e in range(25000, 30001, 1000)]),
     (0, [(28000, 2), (29000, 2), (30000, 3)]),

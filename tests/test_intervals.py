@@ -40,7 +40,7 @@ def test_merge_then_semi_lookup_matches_brute_force_on_both_paths(spark):
     want = sorted(p[2] for p in probes if _covered(sw, p[0], p[1]))
     for limit in (10**6, 0):
         got = range_lookup(p_df, merged, ["id"], "ts", "open_from", "open_until", width=13, how="left_semi",
-                           broadcast_rows=limit, salts=3, salt_source="seq")
+                           broadcast_bytes=limit, salts=3, salt_source="seq")
         assert sorted(r.seq for r in got.collect()) == want
 
 
@@ -59,6 +59,6 @@ def test_global_level_lookup_with_ties_and_open_end(spark):
     want = sorted((pid, brute(t)) for t, pid in probes)
     for limit in (10**6, 0):
         got = range_lookup(p_df, iv, [], "t", "ts", "until", width=17, how="left", payload=["level"],
-                           broadcast_rows=limit, salts=4, salt_source="pid")
+                           broadcast_bytes=limit, salts=4, salt_source="pid")
         rows = got.select("pid", F.coalesce("level", F.lit("LOW")).alias("level")).collect()
         assert sorted(tuple(r) for r in rows) == want

@@ -1,12 +1,13 @@
 """Validity intervals and interval (range) lookups.
 
 Spark has no range join. A lookup "which interval ``[from, until)`` holds time t" is turned
-into an equi-join on a time bucket plus a range filter: each interval is exploded into the
-buckets it overlaps, each probe row computes its own bucket. The exploded table has at most
-``intervals + covered span / width`` rows, a bound that does not depend on the probe side.
+into an equi-join on a time bucket plus a range filter. An interval has a row in the bucket it
+starts in, and one in each later bucket that it reaches and that holds probe rows. As intervals
+of a key do not overlap, only the latest earlier one can reach a bucket, so the table has at most
+``intervals + buckets with probe rows`` rows, however long an interval or a gap in time is.
 
-When that table is small (its row count is checked first) it is broadcast, so the large probe
-side is neither shuffled nor sorted. Above the limit the join shuffles on
+That table is written first. When it is small (its bytes are counted) it is broadcast, so the
+large probe side is neither shuffled nor sorted. Above the limit the join shuffles on
 ``(key, bucket, salt)``: interval rows are copied to every salt and probe rows take one salt
 each, which spreads a hot bucket over several tasks.
 """
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of
 from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
+from tidewatch.session import materialize
 
 IV_BUCKET = "_iv_bucket"
 IV_SALT = "_iv_salt"
 
-# Exploded interval tables up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Interval tables up to this many bytes are broadcast to every task.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+# Neighbouring buckets that one task scans for the interval that reaches into them.
+BUCKETS_PER_SCAN = 64
 
 
 def next_in_order(
@@ -87,18 +91,30 @@ def merge_intervals(
     ).drop("_island")
 
 
-def explode_buckets(
-    intervals: DataFrame, start: str, end: str, width: int, last_bucket: int | None = None
+def bucketed_intervals(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, width: int, probed: DataFrame
 ) -> DataFrame:
-    """One row per interval and bucket it overlaps. Empty intervals give no rows; an
-    open-ended interval (NULL end) runs up to ``last_bucket`` (or its own start bucket)."""
-    s, e = F.col(start), F.col(end)
-    first = bucket_of(s, width)
-    open_last = F.lit(last_bucket).cast("long") if last_bucket is not None else first
-    last = F.when(e.isNull(), F.greatest(first, open_last)).otherwise(bucket_of(e - 1, width))
-    return intervals.where(e.isNull() | (e > s)).withColumn(
-        IV_BUCKET, F.explode(F.sequence(first, last))
+    """Each interval in the bucket it starts in and in those of ``probed`` that it reaches.
+
+    ``probed`` has the keys and ``_iv_bucket``. Empty intervals give no rows; one with a NULL end
+    reaches every later bucket of its key.
+    """
+    s, e, b = F.col(start), F.col(end), F.col(IV_BUCKET)
+    own = intervals.where(e.isNull() | (e > s)).withColumn(IV_BUCKET, bucket_of(s, width))
+    values = [start, end, *[c for c in intervals.columns if c not in {start, end, *keys}]]
+    marks = own.select(*keys, IV_BUCKET, F.struct(*values).alias("_iv")).unionByName(
+        probed.select(*keys, IV_BUCKET).distinct(), allowMissingColumns=True
+    )
+    is_interval = F.col("_iv").isNotNull()
+    scanned = running_aggregate(
+        marks,
+        keys,
+        bucket=F.floor(b / F.lit(BUCKETS_PER_SCAN)).cast("long"),
+        order=[b, is_interval],
+        specs=[Running("_held", F.col("_iv"), "max", "exclusive")],
     )
+    reached = scanned.where(~is_interval & F.col("_held").isNotNull()).select(*keys, "_held.*", IV_BUCKET)
+    return own.unionByName(reached.where(e.isNull() | (e > b * F.lit(width))))
 
 
 def range_lookup(
@@ -111,16 +127,18 @@ def range_lookup(
     width: int,
     how: str = "left",
     payload: Sequence[str] = (),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = 16,
     salt_source: str | None = None,
+    times_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join each ``left`` row to the interval of the same key with ``start <= time < end``.
 
     ``intervals`` must not overlap within a key, so a left row matches at most once.
     ``how`` is ``left`` (payload columns NULL when nothing holds) or ``left_semi``.
-    An interval with NULL ``end`` is open-ended: it holds every later time of its key; only one
-    such interval per key is allowed, and only without keys (a global feed).
+    An interval with NULL ``end`` is open-ended: it holds every later time of its key.
+    ``times_from`` may name a table that is cheaper to read than ``left`` and has all its keys
+    and times, for example the raw scan before de-duplication.
     """
     iv_cols = {k: f"_iv_k_{k}" for k in keys}
     iv = intervals.select(
@@ -129,24 +147,16 @@ def range_lookup(
         F.col(end).alias("_iv_until"),
         *[F.col(p) for p in payload],
     )
-    # One pass over the (small) interval side gives the open-ended bucket and the exact size of
-    # the exploded table, which decides between broadcast and the salted shuffle.
-    f, u = F.col("_iv_from"), F.col("_iv_until")
-    spans = F.when(u.isNull(), F.lit(1)).when(
-        u > f, bucket_of(u - 1, width) - bucket_of(f, width) + 1
-    ).otherwise(F.lit(0))
-    last_from, rows = iv.agg(F.max(f), F.sum(spans)).first()
-    rows = rows or 0
-    last_bucket = None
-    if not keys and last_from is not None:
-        last_bucket = last_from // width
-    exploded = explode_buckets(iv, "_iv_from", "_iv_until", width, last_bucket)
-
     t = F.col(time)
-    probe_bucket = bucket_of(t, width)
-    if last_bucket is not None:
-        probe_bucket = F.least(probe_bucket, F.lit(last_bucket).cast("long"))
-    probe = left.withColumn(IV_BUCKET, probe_bucket)
+    probed = (left if times_from is None else times_from).where(t.isNotNull()).select(
+        *[F.col(k).alias(v) for k, v in iv_cols.items()], bucket_of(t, width).alias(IV_BUCKET)
+    )
+    exploded = materialize(
+        bucketed_intervals(iv, list(iv_cols.values()), "_iv_from", "_iv_until", width, probed), "intervals"
+    )
+    text = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in [*iv_cols.values(), *payload]]
+    size = exploded.agg(F.sum(sum(text, F.lit(32)))).first()[0] or 0
+    probe = left.withColumn(IV_BUCKET, bucket_of(t, width))
 
     cond: list[Column] = [probe[IV_BUCKET] == exploded[IV_BUCKET]]
     cond += [probe[k] == exploded[v] for k, v in iv_cols.items()]
@@ -155,7 +165,7 @@ def range_lookup(
         exploded["_iv_until"].isNull() | (probe[time] < exploded["_iv_until"]),
     ]
 
-    if rows <= broadcast_rows:
+    if size <= broadcast_bytes:
         joined = probe.join(F.broadcast(exploded), on=_and(cond), how=how)
     else:
         salt_col = F.col(salt_source) if salt_source else F.col(time)

@@ -259,6 +259,7 @@ def _level_at_reading(
         how="left",
         payload=["level"],
         salt_source="seq",
+        times_from=_readings(spark, tables_dir),
     )
     return joined.withColumn("level", F.coalesce(F.col("level"), F.lit("LOW")))
 
@@ -320,5 +321,6 @@ def gated_readings(spark: SparkSession, tables_dir: str, bucket_ms: int = TIME_B
         width=bucket_ms,
         how="left_semi",
         salt_source="seq",
+        times_from=_readings(spark, tables_dir),
     )
     return passed.select("id", "timestamp", "temperature")
