@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.plans import clickstream as C
+from tidewatch.plans import reports as R
 from tidewatch.plans import sensors as S
 from tidewatch.sources import tables as T
 
@@ -55,6 +56,10 @@ JOBS: dict[str, tuple[Job, Job | None]] = {
     "latest_session_version": (C.latest_session_version, None),
     "asof_session_match": (C.asof_session_match, None),
     "cart_attribution": (C.cart_attribution, None),
+    "fire_incidents": (R.fire_incidents, None),
+    "late_average_repair": (R.late_average_repair, None),
+    "referrer_conversion": (R.referrer_conversion, None),
+    "seller_cart_value": (R.seller_cart_value, R.unreadable_carts),
 }
 
 
