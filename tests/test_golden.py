@@ -206,3 +206,15 @@ def test_export_round_trips_through_decoding(spark):
     a = support.spark_rows(decoded.select(*cols))
     b = support.spark_rows(again.select(*cols))
     assert a == b and sum(a.values()) == exported.count()
+
+
+def test_broker_values_are_bytes_and_rejects_keep_them(spark):
+    from tidewatch.streaming import clickstream as live
+
+    # Made-up values: one event, the same with a broken character, and text that is no event.
+    event = _event("Sé", 100, "addToCart", {"price": "1"}).encode()
+    values = [event, event.replace(b"shop", b"sh\xffp"), b"null", b""]
+    rows = [(None, v, "addToCart", 0, k) for k, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    assert [(r.offset, r.sessionId, r.params) for r in live.broker_events(df).collect()] == [(0, "Sé", {"price": "1"})]
+    assert [(r.offset, bytes(r.value)) for r in live.broker_rejects(df).orderBy("offset").collect()] == list(enumerate(values))[1:]

@@ -47,6 +47,15 @@ def _nothing_after(value: Column) -> Column:
     return alone & F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
 
 
+def from_broker(records: DataFrame) -> DataFrame:
+    """Topic records as a message broker delivers them, with ``value`` as text instead of bytes.
+
+    Bytes that are not UTF-8 become NULL, which no decoder accepts.
+    """
+    text = F.col("value").cast("string")
+    return records.withColumn("value", F.when(F.is_valid_utf8(text), text))
+
+
 def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded event struct and the ``accepted`` flag to each record.
 

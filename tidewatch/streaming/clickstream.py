@@ -39,6 +39,24 @@ def run_decode(records: DataFrame, root: str, checkpoint: str, trigger=None) ->
     return start_outputs(stream, outputs, root, checkpoint, trigger)
 
 
+def broker_events(records: DataFrame) -> DataFrame:
+    """Accepted events of broker records with binary values, with their ``rowTime``. The other
+    streams read such records through ``tidewatch.sources.events.from_broker``."""
+    return E.decode(E.from_broker(records)).drop("app").withColumn("rowTime", E.rowtime())
+
+
+def broker_rejects(records: DataFrame) -> DataFrame:
+    """Broker records that do not decode, with their bytes unchanged."""
+    decoded = E.with_decoded(E.from_broker(records.withColumn("body", F.col("value"))))
+    return decoded.where(~F.col("accepted")).select("topic", "partition", "offset", F.col("body").alias("value"))
+
+
+def run_broker_events(records: DataFrame, root: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
+    """Typed events to ``{root}/accepted`` and undecodable records to ``{root}/rejects``, each once."""
+    outputs = {"accepted": broker_events, "rejects": broker_rejects}
+    return start_outputs(records, outputs, root, checkpoint, trigger)
+
+
 def route_events_stream(records: DataFrame) -> DataFrame:
     """Accepted events with an eventName, addressed to the destination named by it."""
     ev = E.decode(records).where(F.col("eventName").isNotNull())
