@@ -41,7 +41,8 @@ RULES: dict[str, str] = {
     "symbols": "10 * n_symbols > n_words",
     "duplicate_lines": "2 * n_dup_lines > n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 14 * n_words",
-    "capitals": "n_upper > n_lower",
+    # Measured on A-Z and a-z: an acronym in a text of another script is no shouting.
+    "capitals": "n_upper > n_lower and 3 * n_upper > word_chars",
     "marks": "2 * n_marks > n_words",
 }
 
