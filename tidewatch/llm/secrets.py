@@ -5,7 +5,9 @@ start with ``AKIA``, and hexadecimal strings of 24 digits or more. Other secrets
 their own, so any long string behind a sensitive word is measured: how many bytes does it add to
 its surroundings when zstandard is primed with a dictionary of identifiers and code? Words, paths
 and placeholders cost little; random keys cost nearly all their bytes and are reported as
-``novel``.
+``novel``. Strings of 8 to 15 characters are measured too where they are assigned to a name that
+can only mean a credential, like ``pwd``. So short a string of lower-case letters alone may cost as
+little as a word, and is then not reported.
 
 Spans of one kind never overlap and are found from the left. Places count code points, ends are
 exclusive. A null text counts as empty.
@@ -25,6 +27,9 @@ from tidewatch.llm.personal_data import span_text
 KINDS = ("assign", "access", "hex", "novel")
 #: Marginal compressed bytes per character from which a string counts as random.
 NOVELTY = 0.7
+#: The same for strings of fewer than ``_LONG`` characters, in which a random one saves more by chance.
+SHORT_NOVELTY = 0.6
+_LONG = 16
 #: Characters before a candidate that it is measured against.
 _CONTEXT = 200
 
@@ -37,6 +42,10 @@ _SENSITIVE = re.compile(
     r"""(?:auth|bearer|credential|private|passphrase|secret|token|key|pwd)[A-Za-z_]{0,20}["'\x20:=]{1,8}([A-Za-z0-9+/_.=-]{16,})""",
     re.IGNORECASE | re.ASCII,
 )
+_CREDENTIAL = re.compile(
+    r"""(?:pwd|passphrase|credentials?|auth(?![A-Za-z])|(?:secret|private|access|auth)[_-]?(?:key|token))[A-Za-z_]{0,20}["'\x20]{0,3}[:=]["'\x20:=]{0,4}([A-Za-z0-9+/_.=-]{8,15})(?![A-Za-z0-9+/_.=-])""",
+    re.IGNORECASE | re.ASCII,
+)
 #: Names and idioms that surround secrets in code and settings, to prime the compressor with.
 _IDENTIFIERS = (
     "import os from environ get config settings username password passwd secret token api_key apikey access_key "
@@ -52,12 +61,15 @@ class _Scanner:
         import zstandard
 
         primer = zstandard.ZstdCompressionDict(_IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compress_short = zstandard.ZstdCompressor(level=19, write_checksum=False, write_content_size=False).compress
         self.compress = zstandard.ZstdCompressor(level=19, dict_data=primer, write_checksum=False, write_content_size=False).compress
 
     def novelty(self, before: str, candidate: str) -> float:
         """Compressed bytes that a string adds to what stands before it, per character."""
-        start = before.encode()
-        return (len(self.compress(start + candidate.encode())) - len(self.compress(start))) / len(candidate)
+        start, compress = before.encode(), self.compress
+        if len(candidate) < _LONG:  # little text is stored as it is, so the identifiers go before it
+            start, compress = _IDENTIFIERS + start, self.compress_short
+        return (len(compress(start + candidate.encode())) - len(compress(start))) / len(candidate)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """Kind, start and end of all secrets, by start, then kind."""
@@ -68,12 +80,14 @@ class _Scanner:
         known = bytearray(len(text)) if found else b""
         for start, _, end in found:
             known[start:end] = b"\1" * (end - start)
-        for m in _SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            if 1 in known[start:end]:
+        last = 0
+        for start, end in sorted({m.span(1) for form in (_SENSITIVE, _CREDENTIAL) for m in form.finditer(text)}):
+            if start < last or 1 in known[start:end]:
                 continue
-            if self.novelty(text[max(0, start - _CONTEXT) : start], m[1]) >= NOVELTY:
+            limit = NOVELTY if end - start >= _LONG else SHORT_NOVELTY
+            if self.novelty(text[max(0, start - _CONTEXT) : start], text[start:end]) >= limit:
                 found.append((start, 3, end))
+                last = end
         return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
