@@ -7,6 +7,9 @@ missing, so at least one of its ``n // 4 + 1`` smallest hashes occurs in every d
 contains it. Documents are probed with those few hashes, and every hit is verified against all
 shingles of the item, so the sketch costs no recall and no precision.
 
+An item of fewer than five words is one shingle of its own length, and leaked if its words stand
+anywhere in a document, side by side. An item of one word is thus in every text with that word.
+
 The benchmark is held in memory in blocks of at most ``block_bytes`` of text; a larger benchmark
 takes more passes over the documents. A null or empty text has no shingles and matches nothing,
 as do items without words. Repeated items are reported each; repeated documents alike.
@@ -14,6 +17,8 @@ as do items without words. Repeated items are reported each; repeated documents
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
@@ -27,6 +32,8 @@ from tidewatch.llm.text import shingle_sets
 
 BLOCK_BYTES = 16 << 20
 THRESHOLD_PERCENT = 75
+_SHINGLE = 5
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def sketch_size(n: int, percent: int = THRESHOLD_PERCENT) -> int:
@@ -49,10 +56,17 @@ def _finder(items: list[tuple[int, str | None]], percent: int) -> Callable[[Colu
     order = np.argsort(grams, kind="stable")
     grams, owners = grams[order], owners[order]
     ids = np.array([i for i, _ in held], np.int64)
+    # Items shorter than a shingle: number of words -> hash -> items.
+    short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    for owner, k in enumerate(k for k, own in found.items() if len(own)):
+        n_words = len(_WORD.findall(items[k][1]))
+        if n_words < _SHINGLE:
+            short[n_words][int(held[owner][1][0])].append(owner)
+    short = {n_words: dict(owned) for n_words, owned in short.items()}
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def contained(texts: pa.Array) -> pa.Array:
-        out: list[list[int]] = [[] for _ in range(len(texts))]
+        out: list[set[int]] = [set() for _ in range(len(texts))]
         for row, own in shingle_sets(texts):
             if not len(own):
                 continue
@@ -63,8 +77,13 @@ def _finder(items: list[tuple[int, str | None]], percent: int) -> Callable[[Colu
             left, right = np.searchsorted(grams, own, "left"), np.searchsorted(grams, own, "right")
             hits = np.concatenate([owners[a:b] for a, b in zip(left, right) if b > a])
             shared = np.bincount(hits, minlength=len(sizes))
-            out[row] = sorted(ids[100 * shared >= percent * sizes].tolist())
-        return pa.array(out, pa.list_(pa.int64()))
+            out[row].update(np.flatnonzero(100 * shared >= percent * sizes).tolist())
+        for n_words, owned in short.items():
+            wanted = np.array(list(owned), np.uint64)
+            for row, own in shingle_sets(texts, n_words):
+                for gram in np.intersect1d(own, wanted).tolist():
+                    out[row].update(owned[gram])
+        return pa.array([sorted(ids[list(owners)].tolist()) if owners else [] for owners in out], pa.list_(pa.int64()))
 
     return contained
 
