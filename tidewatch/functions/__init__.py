@@ -6,6 +6,8 @@ from tidewatch.functions.expressions import (
     fire_message,
     shortest_decimal,
     split_tokens,
+    time_of_millis,
+    time_of_seconds,
     to_celsius,
     window_start,
 )
@@ -16,6 +18,8 @@ __all__ = [
     "fire_message",
     "shortest_decimal",
     "split_tokens",
+    "time_of_millis",
+    "time_of_seconds",
     "to_celsius",
     "window_start",
 ]

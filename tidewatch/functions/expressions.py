@@ -68,6 +68,22 @@ def shortest_decimal(value: Column | str) -> Column:
     return F.when(s.contains("E"), plain).otherwise(s)
 
 
+# The first and the last second that a timestamp can name: years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def time_of_seconds(seconds: Column | str) -> Column:
+    """Epoch seconds as a UTC timestamp; NULL outside the years 1 to 9999."""
+    s = _col(seconds)
+    return F.when(s.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(s))
+
+
+def time_of_millis(millis: Column | str) -> Column:
+    """Epoch milliseconds as a UTC timestamp; NULL outside the years 1 to 9999."""
+    ms = _col(millis)
+    return F.when(ms.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000 + 999), F.timestamp_millis(ms))
+
+
 def window_start(ts_ms: Column | str, size_ms: int) -> Column:
     """Start of the epoch-aligned window [k*size, (k+1)*size) holding the epoch-ms time."""
     t = _col(ts_ms)

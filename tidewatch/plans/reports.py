@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions import bucket_of, to_celsius
+from tidewatch.functions import bucket_of, time_of_seconds, to_celsius
 from tidewatch.operators.asof import asof_join
 from tidewatch.operators.intervals import merge_intervals, range_lookup
 from tidewatch.operators.running import Running, running_aggregate
@@ -106,7 +106,7 @@ def _cart_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_cart_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carts, units and value put into carts by UTC hour and seller; carts whose quantity or price
     cannot be read are counted apart."""
-    hour = F.timestamp_seconds(F.floor(F.col("eventTime") / 3600) * 3600).alias("hour")
+    hour = time_of_seconds(F.col("eventTime") - F.pmod(F.col("eventTime"), F.lit(3600))).alias("hour")
     units = F.when(F.col("readable"), F.col("quantity").try_cast("long"))
     value = units * F.col("discountedPrice").try_cast("double")
     return _cart_values(spark, tables_dir).groupBy(hour, "sellerId").agg(

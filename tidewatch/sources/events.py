@@ -9,6 +9,9 @@ fractional ``eventTime``, ``params`` that is not an object) is *rejected*.
 Decoding is ``from_json`` with the declared event schema in permissive mode: a record Spark
 cannot convert lands in a corrupt-record field, so the split into accepted and rejected rows is
 one projection with no Python and no extra pass over the data.
+
+Spark writes a number anew when it turns it into text (``1.50`` becomes ``1.5``). Records that hold
+such a number have their ``params`` read a second time, with each number in them marked as a text.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewatch.functions import time_of_seconds
 from tidewatch.sources.schemas import CART_PARAMS, EVENT, EVENT_FIELDS, SESSION_PARAMS
 
 CORRUPT = "_corrupt_record"
@@ -31,6 +35,18 @@ _OPTIONS = {
 }
 # One JSON object and nothing after it, apart from JSON whitespace.
 _ONE_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+# The same, told from quotes and braces alone, for up to three objects within each other.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INNER = rf"(?:[^\"{{}}]++|{_STRING})*+"
+_MIDDLE = rf"(?:[^\"{{}}]++|{_STRING}|\{{{_INNER}\}})*+"
+_PLAIN_OBJECT = rf"\A[ \t\r\n]*+\{{(?:[^\"{{}}]++|{_STRING}|\{{{_MIDDLE}\}})*+\}}[ \t\r\n]*+\z"
+
+# A number whose text Spark may change: with a fraction or an exponent, or minus zero.
+_CHANGING_NUMBER = r"[:,\[][ \t\r\n]*-?(?:[0-9]+[.eE]|0)"
+# Any number outside strings, with what stands between it and the number before.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*+)'
+# A private character that marks a text as a number.
+_MARK = "\ue000"
 
 SESSION_TOPIC = "sessionStart"
 CART_TOPIC = "addToCart"
@@ -47,6 +63,14 @@ def _nothing_after(value: Column) -> Column:
     return alone & F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
 
 
+def _as_written(value: Column) -> Column:
+    """The ``params`` of an event with their numbers as they stand in the record."""
+    marked = F.regexp_replace(value, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    params = F.from_json(marked, StructType([EVENT["params"]]), _OPTIONS)["params"]
+    plain = lambda _, text: F.regexp_replace(F.regexp_replace(text, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", "")
+    return F.transform_values(params, plain)
+
+
 def from_broker(records: DataFrame) -> DataFrame:
     """Topic records as a message broker delivers them, with ``value`` as text instead of bytes.
 
@@ -71,10 +95,10 @@ def with_decoded(records: DataFrame, value: str = "value") -> DataFrame:
         F.col(DECODED).isNotNull()
         & F.col(f"{DECODED}.{CORRUPT}").isNull()
         & v.isNotNull()
-        & v.rlike(_ONE_OBJECT)
-        & _nothing_after(v)
+        & (v.rlike(_PLAIN_OBJECT) | (v.rlike(_ONE_OBJECT) & _nothing_after(v)))
     )
-    parsed = records.select("*", F.explode(F.array(decoded)).alias(DECODED))
+    exact = lambda e: e.withField("params", F.when(v.rlike(_CHANGING_NUMBER) & e["params"].isNotNull(), _as_written(v)).otherwise(e["params"]))
+    parsed = records.select("*", F.explode(F.transform(F.array(decoded), exact)).alias(DECODED))
     return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 
 
@@ -114,7 +138,7 @@ def strict_topic(records: DataFrame, topic: str) -> DataFrame:
     ).otherwise(F.lit(True))
     cols = [F.col(f"{DECODED}.{n}").alias(n) for n in EVENT_FIELDS if n != "app"]
     return d.where(guard).select(
-        *cols, F.timestamp_seconds(F.col(f"{DECODED}.eventTime")).alias("rowTime")
+        *cols, rowtime(f"{DECODED}.eventTime").alias("rowTime")
     )
 
 
@@ -126,9 +150,8 @@ def to_json_text(events: DataFrame) -> Column:
 
 
 def rowtime(event_time: Column | str = "eventTime") -> Column:
-    """Event time: epoch seconds as a UTC timestamp."""
-    c = F.col(event_time) if isinstance(event_time, str) else event_time
-    return F.timestamp_seconds(c)
+    """Event time: epoch seconds as a UTC timestamp, NULL outside the years 1 to 9999."""
+    return time_of_seconds(event_time)
 
 
 def flat_params(names: list[str] = SESSION_PARAMS + CART_PARAMS) -> list[Column]:

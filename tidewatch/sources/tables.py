@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions import time_of_millis
 from tidewatch.sources import schemas
 
 
@@ -51,6 +52,12 @@ def valid_switch() -> Column:
     )
 
 
+def deadline() -> Column:
+    """When a switch closes, exclusive; at most the largest long, however long it lasts."""
+    until = F.col("timestamp").cast("decimal(20,0)") + F.col("duration_ms")
+    return F.least(until, F.lit(2**63 - 1)).cast("long")
+
+
 def once_per_seq(df: DataFrame) -> DataFrame:
     """Keep one row per source offset.
 
@@ -66,8 +73,8 @@ def once_per_seq(df: DataFrame) -> DataFrame:
 
 
 def with_event_time(df: DataFrame, millis: str = "timestamp", name: str = "event_time") -> DataFrame:
-    """Add the event-time column: epoch milliseconds as a UTC timestamp."""
-    return df.withColumn(name, F.timestamp_millis(F.col(millis)))
+    """Add the event-time column: epoch milliseconds as a UTC timestamp, NULL outside the years 1 to 9999."""
+    return df.withColumn(name, time_of_millis(millis))
 
 
 # ---- cleaned inputs -------------------------------------------------------------------------
@@ -87,6 +94,4 @@ def counted_control(raw: DataFrame) -> DataFrame:
 
 def counted_switches(raw: DataFrame) -> DataFrame:
     """Switches that can open a gate, one row per ``seq``, with their exclusive deadline."""
-    return once_per_seq(raw.where(valid_switch())).withColumn(
-        "deadline", F.col("timestamp") + F.col("duration_ms")
-    )
+    return once_per_seq(raw.where(valid_switch())).withColumn("deadline", deadline())

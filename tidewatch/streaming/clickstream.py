@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidewatch.operators.latest import KeyedSnapshots
+from tidewatch.plans.clickstream import merge_session_batch
 from tidewatch.sources import events as E
 from tidewatch.sources.schemas import CART_PARAMS, SESSION_PARAMS
 from tidewatch.streaming import processors as P
@@ -79,13 +79,9 @@ def run_latest_session(
 ) -> StreamingQuery:
     """Keep a keyed session table current: each micro-batch's session-start versions are
     merged into it, and a stored version is only replaced by a newer one."""
-    table = KeyedSnapshots(spark, table_path, "sessionId", ["eventTime", "partition", "offset"], ["params"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = E.session_versions(E.decode(batch))
-        # A batch without session starts leaves the table as it is; no new snapshot.
-        if versions.take(1):
-            table.merge(versions)
+        merge_session_batch(spark, table_path, batch)
 
     return (
         records.writeStream.foreachBatch(merge)
@@ -99,7 +95,7 @@ def cart_attribution_stream(records: DataFrame) -> DataFrame:
     """Carts joined to the session-start version in force at their event time, keeping each
     session's version history as state; the fifteen attribution strings per cart."""
     ship_processors(records.sparkSession)
-    ev = E.decode(records).withColumn("event_time", F.timestamp_seconds(F.col("eventTime")))
+    ev = E.decode(records).withColumn("event_time", E.rowtime())
     common = ["sessionId", "side", "eventTime", "partition", "offset", "channel", "deviceId",
               *SESSION_PARAMS, *CART_PARAMS, "event_time"]
     carts = (

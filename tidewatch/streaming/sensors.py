@@ -12,8 +12,10 @@ one millisecond, so every on-time row is kept.
 Replayed copies. A replay repeats a row with its ``seq`` (source offset). Jobs with event time
 drop copies with ``dropDuplicatesWithinWatermark`` on ``seq``: a copy shares its original's
 event time, so it is either caught by the de-duplication state or below the watermark.
-Stateless ingest jobs and running totals, which must not drop late rows, remember every ``seq``:
-their state grows with the feed, on the disks of the state store (see ``configure_streaming``).
+Ingest jobs must not drop late rows, so they remember which offsets they have seen, as merged
+ranges: their state follows the gaps in the feed, not its length. Running totals, which Spark does
+not allow to follow that step, remember every ``seq`` on the disks of the state store (see
+``configure_streaming``). The live gate goes by the clock: copies count as such for an hour.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidewatch.functions import fire_message, split_tokens, to_celsius
+from tidewatch.functions import fire_message, split_tokens, time_of_millis, to_celsius
 from tidewatch.sources import tables as T
 from tidewatch.streaming import processors as P
 from tidewatch.streaming.sinks import start_append, start_outputs
@@ -34,17 +36,37 @@ DELAY_MS = 5_000
 WATERMARK = f"{DELAY_MS + 1} milliseconds"
 # Hash buckets that share the global control feed; each holds a copy of every control row.
 CONTROL_BUCKETS = 64
+# Lanes that offsets are dealt over in turn, so that each micro-batch is spread over all of them.
+OFFSET_LANES = 64
 
 
 def _once(df: DataFrame) -> DataFrame:
-    """One row per ``seq``, however late it or a copy arrives."""
-    return df.dropDuplicates(["seq"])
+    """One row per ``seq``, however late it or a copy arrives.
+
+    Offset ``n`` is place ``n / lanes`` of lane ``n % lanes``, so each lane sees successive places.
+    Rows pass the state function as text, which keeps every value as it is.
+    """
+    ship_processors(df.sparkSession)
+    lane = F.pmod(F.col("seq"), F.lit(OFFSET_LANES))
+    rows = df.select(
+        lane.alias("lane"), F.expr(f"(seq - pmod(seq, {OFFSET_LANES})) div {OFFSET_LANES}").alias("place"), F.to_json(F.struct(*df.columns)).alias("body")
+    )
+    first = rows.groupBy("lane").applyInPandasWithState(
+        P.first_arrivals, P.FIRST_ARRIVALS_OUT, P.FIRST_ARRIVALS_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return first.select(F.from_json("body", df.schema).alias("row")).select("row.*")
+
+
+def _once_within(df: DataFrame, time: str) -> DataFrame:
+    """One row per ``seq`` among the rows that arrive within ``time``, whatever their event times."""
+    arrived = df.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", time)
+    return arrived.dropDuplicatesWithinWatermark(["seq"])
 
 
 def _event_time(df: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Event time from epoch ms, watermarked, one row per ``seq``."""
     return (
-        df.withColumn("event_time", F.timestamp_millis(F.col("timestamp")))
+        df.withColumn("event_time", time_of_millis("timestamp"))
         .withWatermark("event_time", watermark)
         .dropDuplicatesWithinWatermark(["seq"])
     )
@@ -95,7 +117,7 @@ def warm_sensor_tokens_stream(readings: DataFrame, threshold: float = 25.0) -> D
     """Tokens of the ids of warm readings; stateless apart from the copy de-duplication."""
     t = F.col("temperature")
     warm = readings.where(T.usable_reading() & (t >= F.lit(threshold)) & ~F.isnan(t))
-    return _once(warm).select(F.explode(split_tokens("id")).alias("token"))
+    return _once(warm.select("seq", "id")).select(F.explode(split_tokens("id")).alias("token"))
 
 
 # ---- watermarked windows --------------------------------------------------------------------
@@ -119,8 +141,8 @@ def tumbling_count_stream(readings: DataFrame, window_ms: int = 30_000) -> DataF
 
 
 def progress_counts_stream(readings: DataFrame, window_ms: int = 30_000) -> DataFrame:
-    """Early-firing counts: per sensor and window, the running count at most once per watermark
-    tick, then the final count when the watermark reaches the window end."""
+    """Early-firing counts: per sensor and window, the running count at every second of the
+    watermark, then the final count when it reaches the window end."""
     ship_processors(readings.sparkSession)
     r = counted_reading_stream(readings).withColumn(
         "window_end", F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(window_ms)) + F.lit(window_ms)
@@ -145,8 +167,7 @@ def record_highs_stream(readings: DataFrame) -> DataFrame:
 def running_totals_stream(triples: DataFrame) -> DataFrame:
     """Per key f0 in arrival (seq) order: running 64-bit sum of f1 and the key's first f2."""
     ship_processors(triples.sparkSession)
-    once = _once(triples)
-    return once.groupBy("f0").applyInPandasWithState(
+    return triples.dropDuplicates(["seq"]).groupBy("f0").applyInPandasWithState(
         P.running_totals, P.RUNNING_TOTALS_OUT, P.RUNNING_TOTALS_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -197,26 +218,29 @@ def gated_readings_stream(readings: DataFrame, switches: DataFrame) -> DataFrame
     )
     s = _event_time(switches.where(T.valid_switch())).select(
         "id", F.lit(0).alias("side"), "seq", "timestamp", F.lit(None).cast("double").alias("temperature"),
-        (F.col("timestamp") + F.col("duration_ms")).alias("deadline"), "event_time",
+        T.deadline().alias("deadline"), "event_time",
     )
     return _restore_nan(r.unionByName(s).groupBy("id").applyInPandasWithState(
         P.event_time_gate, P.GATE_OUT, P.GATE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     ))
 
 
-def processing_time_gate_stream(readings: DataFrame, switches: DataFrame) -> DataFrame:
+def processing_time_gate_stream(readings: DataFrame, switches: DataFrame, copies_within: str = "1 hour") -> DataFrame:
     """The live gate on the processing-time clock: a switch opens its sensor for its duration
-    from the moment it is processed; readings pass while their sensor's gate is open."""
+    from the moment it is processed; readings pass while their sensor's gate is open.
+
+    Timers close the gates, so the stream keeps running micro-batches: stop it yourself instead of
+    giving it a trigger that ends with the input."""
     ship_processors(readings.sparkSession)
-    r = readings.where(T.usable_reading()).select(
+    r = _once_within(readings.where(T.usable_reading()), copies_within).select(
         "id", F.lit(1).alias("side"), "seq", "timestamp", "temperature", F.lit(None).cast("long").alias("duration_ms")
     )
-    s = switches.where(T.valid_switch()).select(
+    s = _once_within(switches.where(T.valid_switch()), copies_within).select(
         "id", F.lit(0).alias("side"), "seq", "timestamp", F.lit(None).cast("double").alias("temperature"), "duration_ms"
     )
     return _restore_nan(r.unionByName(s).groupBy("id").applyInPandasWithState(
         P.processing_time_gate, P.PROCESSING_GATE_OUT, P.PROCESSING_GATE_STATE, "append",
-        GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     ))
 
 
