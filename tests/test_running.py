@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of
-from tidewatch.operators.running import Running, running_aggregate
+from tidewatch.operators.running import SPLIT, Running, running_aggregate, with_even_buckets
 
 
 def _brute(df, keys, order, how, frame):
@@ -57,21 +57,21 @@ def test_struct_argmax_with_hot_key(spark):
     assert sorted(got.select("seq", "b.seq").collect()) == sorted(want.select("seq", "b.seq").collect())
 
 
-def test_dense_keys_get_narrow_buckets_and_same_result(spark):
-    from tidewatch.operators.running import WIDTH, density_bucket, with_density_width
-
-    random.seed(5)
-    data = [("hot" if i % 3 else f"k{i % 7}", random.randint(0, 1_000_000), float(random.randint(0, 50)), i)
-            for i in range(6000)]
-    df = spark.createDataFrame(data, "id string, ts long, temp double, seq long")
-    sized = with_density_width(df, ["id"], "ts", 1_000_000, 500)
-    widths = {r.id: r[WIDTH] for r in sized.select("id", WIDTH).distinct().collect()}
-    assert widths["hot"] < 1_000_000 and all(w == 1_000_000 for k, w in widths.items() if k != "hot")
-    rank = F.struct(F.col("temp").alias("t"), F.col("ts").alias("ts"), F.col("seq").alias("seq"))
-    got = running_aggregate(sized, ["id"], density_bucket("ts"), ["ts", "seq"], [Running("b", rank, "max")])
-    w = Window.partitionBy("id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.withColumn("b", F.max(rank).over(w))
-    assert sorted(got.select("seq", "b.seq").collect()) == sorted(want.select("seq", "b.seq").collect())
+def test_crowded_buckets_are_cut_evenly_with_the_same_result(spark):
+    """A hot key with an odd time far away, half of whose rows share one millisecond."""
+    rng = random.Random(5)
+    times = lambda i: 777 if i % 6 == 1 else rng.randint(0, 1_000_000)
+    data = [("hot" if i % 3 else f"k{i % 7}", times(i), float(rng.randint(0, 50)), i) for i in range(6000)]
+    df = spark.createDataFrame([*data, ("hot", 10**17, 1.0, 6000)], "id string, ts long, temp double, seq long")
+    for target in (500, 20):
+        sized = with_even_buckets(df, ["id"], ["ts", "seq"], 1_000_000, target)
+        counts = [row["count"] for row in sized.groupBy("id", SPLIT).count().collect()]
+        assert max(counts) < 2 * target
+        rank = F.struct(F.col("temp").alias("t"), F.col("ts").alias("ts"), F.col("seq").alias("seq"))
+        got = running_aggregate(sized, ["id"], F.col(SPLIT), ["ts", "seq"], [Running("b", rank, "max")])
+        w = Window.partitionBy("id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+        want = df.withColumn("b", F.max(rank).over(w))
+        assert sorted(got.select("seq", "b.seq").collect()) == sorted(want.select("seq", "b.seq").collect())
 
 
 def test_keyless_scan_with_small_fanout_matches_brute_force(spark):

@@ -8,8 +8,8 @@ Both sides become one tagged stream ordered by ``(key, time, side, tiebreak)`` w
 before probes at equal times, and the matched version is a running maximum of the version
 struct - a bucketed running aggregate, so a key holding a large share of the rows (a bot
 session) is spread over time buckets rather than sorted in one task. The join needs one
-shuffle of the union and no range condition or candidate lists. Keys dense enough to crowd a
-bucket get proportionally narrower buckets.
+shuffle of the union and no range condition or candidate lists. Buckets that a key crowds are cut
+into even ones, between rows of equal time too.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
+from tidewatch.operators.running import SPLIT, Running, running_aggregate, with_even_buckets
 
 
 def asof_join(
@@ -61,12 +61,10 @@ def asof_join(
         F.lit(None).cast(_struct_type(left, left_cols)).alias("_left"),
         version.alias("_ver"),
     )
-    union = with_density_width(
-        tagged_left.unionByName(tagged_right), ["_k"], "_t", bucket_width, target_rows
-    )
     order = ["_t", "_side", *[f"_o{i}" for i in range(len(tiebreak))]]
+    union = with_even_buckets(tagged_left.unionByName(tagged_right), ["_k"], order, bucket_width, target_rows)
     scanned = running_aggregate(
-        union, ["_k"], density_bucket("_t"), order, [Running("_match", F.col("_ver"), "max")]
+        union, ["_k"], F.col(SPLIT), order, [Running("_match", F.col("_ver"), "max")]
     )
     matched = scanned.where(F.col("_side") == 1).select(
         *[F.col(f"_left.{c}").alias(c) for c in left_cols],

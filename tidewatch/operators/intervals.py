@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of
-from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
+from tidewatch.operators.running import SPLIT, Running, running_aggregate, with_even_buckets
 from tidewatch.session import materialize
 
 IV_BUCKET = "_iv_bucket"
@@ -67,14 +67,14 @@ def merge_intervals(
     ``(keys..., open_from, open_until)``; intervals that overlap or touch merge.
 
     Gaps and islands in two bucketed scans: an interval opens a new island when it starts after
-    every earlier interval of the key has ended; the island is named by its first start. Keys
-    with very many intervals get narrower buckets.
+    every earlier interval of the key has ended; the island is named by its first start. Buckets
+    with very many intervals of a key are cut into even ones.
     """
     s, e = F.col(start), F.col(end)
-    order = [s, e, F.col(tiebreak)]
-    df = with_density_width(df, keys, start, width, target_rows)
+    order = [start, end, tiebreak]
+    df = with_even_buckets(df, keys, order, width, target_rows)
     step1 = running_aggregate(
-        df, keys, density_bucket(start), order, [Running("_prev_end", e, "max", "exclusive")]
+        df, keys, F.col(SPLIT), order, [Running("_prev_end", e, "max", "exclusive")]
     )
     step1 = step1.withColumn(
         "_new_island", F.col("_prev_end").isNull() | (s > F.col("_prev_end"))
@@ -82,7 +82,7 @@ def merge_intervals(
     step2 = running_aggregate(
         step1,
         keys,
-        density_bucket(start),
+        F.col(SPLIT),
         order,
         [Running("_island", F.when(F.col("_new_island"), s), "max", "inclusive")],
     )

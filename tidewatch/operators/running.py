@@ -30,6 +30,8 @@ from typing import Literal, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import materialize
+
 How = Literal["max", "min", "sum"]
 Frame = Literal["inclusive", "exclusive", "key"]
 
@@ -62,49 +64,44 @@ def _combine(how: How, carry: Column, local: Column) -> Column:
     )
 
 
-WIDTH = "_run_width"
+SPLIT = "_run_split"
+# Sampled rows that stand for one bucket's worth of rows.
+_SAMPLES = 64
 
 
-def with_density_width(
+def with_even_buckets(
     df: DataFrame,
     keys: Sequence[str],
-    time: str,
-    base_width: int,
+    order: Sequence[str],
+    width: int,
     target_rows: int,
     stats_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_run_width``: a per-key bucket width for ``time`` that keeps buckets near
-    ``target_rows`` rows.
-
-    Most keys use ``base_width``. A key with more than ``target_rows`` rows whose rows would
-    crowd a base bucket beyond the target gets ``span * target_rows / rows`` instead (at least
-    1), so a key holding a third of a very large table is cut into proportionally narrow
-    buckets. Only such *dense* keys are looked up, and there are at most
-    ``total rows / target_rows`` of them, so the lookup table is broadcast; the stats come from
-    a partial aggregate with one row per key. The statistics only size buckets, so they may
-    be taken from ``stats_from`` - for example the raw scan before de-duplication - which
-    saves a second pass through the de-duplicating shuffle.
-    """
-    t = F.col(time)
-    stats = (df if stats_from is None else stats_from).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), (F.max(t) - F.min(t) + F.lit(1)).alias("_span")
-    )
-    dense = stats.where(
-        (F.col("_n") > F.lit(target_rows))
-        & (F.col("_n") * F.lit(base_width) > F.lit(target_rows) * F.col("_span"))
-    ).select(
-        *keys,
-        F.greatest(F.lit(1), F.floor(F.col("_span") * F.lit(target_rows) / F.col("_n"))).cast("long").alias(WIDTH),
-    )
-    if not keys:
-        raise ValueError("density widths need a key")
-    joined = df.join(F.broadcast(dense), on=list(keys), how="left")
-    return joined.withColumn(WIDTH, F.coalesce(F.col(WIDTH), F.lit(base_width).cast("long")))
+    """Add ``_run_split``: buckets along ``order`` that hold about ``target_rows`` rows of a key at most.
 
+    A bucket spans ``width`` of the first order column. Where one of a key is crowded, it is cut at
+    evenly spaced rows of a sample, compared by the whole order: buckets follow the rows that are
+    really there, and rows of equal time are told apart by the columns after it. The sample is taken
+    by hash, about ``_SAMPLES`` rows for each bucket's worth, so that a lost task draws the same one.
 
-def density_bucket(time: str) -> Column:
-    """The bucket of ``time`` under the width added by ``with_density_width``."""
-    return F.floor(F.col(time) / F.col(WIDTH)).cast("long")
+    The cuts are found at once, in a pass over ``keys`` and ``order`` alone. They are written down, so
+    Spark knows their size when it chooses the join, and without crowded buckets there is none.
+    ``stats_from`` may name a cheaper table to sample, such as the raw scan before de-duplication.
+    """
+    base = F.floor(F.col(order[0]) / F.lit(width)).cast("long")
+    one_in = max(1, target_rows // _SAMPLES)
+    per_bucket = target_rows // one_in
+    rows = df if stats_from is None else stats_from
+    sampled = rows.where(F.pmod(F.xxhash64(*order), F.lit(one_in)) == 0)
+    places = sampled.groupBy(*keys, base.alias("_run_base")).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_run_places"))
+    cuts = F.filter("_run_places", lambda _, i: (i > 0) & (i % per_bucket == 0))
+    crowded = materialize(places.where(F.size("_run_places") > per_bucket).select(*keys, "_run_base", cuts.alias("_run_cuts")), "crowded-buckets")
+    if crowded.isEmpty():
+        return df.withColumn(SPLIT, base)
+    here = F.struct(*order)
+    passed = F.when(F.col("_run_cuts").isNotNull(), F.size(F.filter("_run_cuts", lambda cut: cut <= here))).otherwise(0)
+    joined = df.withColumn("_run_base", base).join(crowded, [*keys, "_run_base"], "left")
+    return joined.select(*df.columns, F.struct("_run_base", passed.alias("part")).alias(SPLIT))
 
 
 def _window(keys: Sequence[str], *order: Column | str):

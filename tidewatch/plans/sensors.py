@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of, fire_message, split_tokens, to_celsius
 from tidewatch.operators.intervals import merge_intervals, next_in_order, range_lookup
-from tidewatch.operators.running import Running, density_bucket, running_aggregate, with_density_width
+from tidewatch.operators.running import SPLIT, Running, running_aggregate, with_even_buckets
 from tidewatch.operators.windows import early_counts, tumbling
 from tidewatch.session import configure
 from tidewatch.sources import tables as T
@@ -142,8 +142,8 @@ def sensor_record_highs(
 
     A running arg-max: the maximum of ``(not NaN, temperature, timestamp, seq)`` so that NaN
     ranks lowest and the later reading wins a tie. Computed as a bucketed two-level scan, so a
-    sensor holding a large share of the feed is spread over many tasks; dense sensors get
-    narrower buckets so that one bucket stays near ``target_rows`` rows.
+    sensor holding a large share of the feed is spread over many tasks; crowded
+    buckets are cut so that each stays near ``target_rows`` rows.
     """
     usable = _readings(spark, tables_dir).where(T.usable_reading())
     counted = T.once_per_seq(usable).select("id", "timestamp", "temperature", "seq")
@@ -156,9 +156,9 @@ def sensor_record_highs(
         F.col("seq").alias("seq"),
         t.alias("temperature"),
     )
-    sized = with_density_width(counted, ["id"], "timestamp", bucket_ms, target_rows, stats_from=usable)
+    sized = with_even_buckets(counted, ["id"], ["timestamp", "seq"], bucket_ms, target_rows, stats_from=usable)
     out = running_aggregate(
-        sized, ["id"], density_bucket("timestamp"), ["timestamp", "seq"], [Running("best", rank, "max", "inclusive")]
+        sized, ["id"], F.col(SPLIT), ["timestamp", "seq"], [Running("best", rank, "max", "inclusive")]
     )
     return out.select("id", F.col("best.ts").alias("timestamp"), F.col("best.temperature").alias("temperature"))
 
