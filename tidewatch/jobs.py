@@ -58,6 +58,9 @@ JOBS: dict[str, tuple[Job, Job | None]] = {
     "cart_attribution": (C.cart_attribution, None),
     "fire_incidents": (R.fire_incidents, None),
     "late_average_repair": (R.late_average_repair, None),
+    "published_averages": (R.published_averages, None),
+    "sensor_health": (R.sensor_health, None),
+    "price_history": (R.price_history, None),
     "referrer_conversion": (R.referrer_conversion, None),
     "seller_cart_value": (R.seller_cart_value, R.unreadable_carts),
 }

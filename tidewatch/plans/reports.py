@@ -1,4 +1,4 @@
-"""Reports that people read: fire incidents, repaired averages, referrers and sellers."""
+"""Reports that people read: fire incidents, sensor health, published averages, referrers, sellers and prices."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bucket_of, time_of_seconds, to_celsius
 from tidewatch.operators.asof import asof_join
-from tidewatch.operators.intervals import merge_intervals, range_lookup
-from tidewatch.operators.running import Running, running_aggregate
+from tidewatch.operators.intervals import merge_intervals, next_in_order, range_lookup
+from tidewatch.operators.keyed_table import KeyedTable
+from tidewatch.operators.latest import latest_per_key
+from tidewatch.operators.running import SPLIT, Running, running_aggregate, with_even_buckets
 from tidewatch.plans import sensors as S
 from tidewatch.plans.clickstream import ASOF_BUCKET_S
-from tidewatch.session import configure, materialize
+from tidewatch.session import configure, fresh_dir, materialize
 from tidewatch.sources import events as E
 from tidewatch.sources import tables as T
 
@@ -46,21 +48,78 @@ def fire_incidents(spark: SparkSession, tables_dir: str, threshold: float = S.AL
     )
 
 
-def late_average_repair(
-    spark: SparkSession, tables_dir: str, window_ms: int = S.AVG_WINDOW_MS, delay_ms: int = S.WATERMARK_MS
-) -> DataFrame:
-    """Windows whose live average was published before all readings had arrived: the published
-    mean (NULL if there was none), the complete one, and how many readings came too late."""
+def _averages(spark: SparkSession, tables_dir: str, window_ms: int, delay_ms: int) -> DataFrame:
+    """Each window's live mean, over the readings that came before it closed (NULL if there were
+    none), its complete mean, and how many readings it ``missed``."""
     counted = T.counted_readings(_readings(spark, tables_dir)).select("seq", "id", "timestamp", "temperature")
     newest = Running("newest", F.col("timestamp"), "max", "exclusive")
     seen = running_aggregate(counted, [], bucket_of("seq", S.SEQ_BUCKET), ["seq"], [newest])
     stamp = (bucket_of("timestamp", window_ms) + 1) * window_ms
     missed = F.coalesce(stamp <= F.col("newest") - delay_ms, F.lit(False))
     celsius = to_celsius("temperature")
-    windows = seen.groupBy("id", stamp.alias("stamp")).agg(
+    return seen.groupBy("id", stamp.alias("timestamp")).agg(
         F.avg(F.when(~missed, celsius)).alias("live_temperature"), F.avg(celsius).alias("temperature"), F.count_if(missed).alias("missed"),
     )
-    return windows.where("missed > 0").select("id", F.col("stamp").alias("timestamp"), "live_temperature", "temperature", "missed")
+
+
+def late_average_repair(
+    spark: SparkSession, tables_dir: str, window_ms: int = S.AVG_WINDOW_MS, delay_ms: int = S.WATERMARK_MS
+) -> DataFrame:
+    """Windows whose live average was published before all readings had arrived: the published
+    mean (NULL if there was none), the complete one, and how many readings came too late.
+
+    ``repair_published_averages`` brings a published table up to date with them.
+    """
+    return _averages(spark, tables_dir, window_ms, delay_ms).where("missed > 0")
+
+
+def published_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The published averages: a mean that misses fewer readings never replaces a repaired one."""
+    return KeyedTable(spark, path, ["id", "timestamp"], ["missed"], ["temperature"])
+
+
+def publish_averages(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Publish the averages as the live job does, from the readings that came in time."""
+    live = _averages(spark, tables_dir, S.AVG_WINDOW_MS, S.WATERMARK_MS).where("live_temperature is not null")
+    published_table(spark, path).merge(live.select("id", "timestamp", F.lit(0).cast("long").alias("missed"), F.col("live_temperature").alias("temperature")))
+
+
+def repair_published_averages(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Merge the complete means of all windows that missed readings; a second repair changes nothing."""
+    published_table(spark, path).merge(late_average_repair(spark, tables_dir))
+
+
+def published_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published one-second averages after the repair, in a new table in the shared folder."""
+    path = fresh_dir(spark, "published-averages")
+    publish_averages(spark, tables_dir, path)
+    repair_published_averages(spark, tables_dir, path)
+    return published_table(spark, path).read().select("id", "timestamp", "temperature", "missed")
+
+
+def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: readings sent, those without a time or a temperature, late ones, the first and
+    last time seen, and the longest time between two readings."""
+    once = T.once_per_seq(_readings(spark, tables_dir))
+    absent = F.coalesce(F.isnan("temperature"), F.lit(True))
+    sent = once.groupBy("id").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("timestamp").isNull()).alias("without_time"),
+        F.count_if(absent | F.col("temperature").isNull()).alias("without_temperature"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+    )
+    late = S.late_readings(spark, tables_dir).groupBy("id").agg(F.count("*").alias("late"))
+    # Copies leave no gap, so the times need no de-duplication.
+    times = _readings(spark, tables_dir).where("timestamp is not null").select("id", "timestamp", "seq")
+    times = with_even_buckets(times, ["id"], ["timestamp", "seq"], S.TIME_BUCKET_MS, S.BUCKET_TARGET_ROWS)
+    before = Running("before", F.col("timestamp"), "max", "exclusive")
+    gaps = running_aggregate(times, ["id"], F.col(SPLIT), ["timestamp", "seq"], [before]).where("before is not null")
+    silence = gaps.groupBy("id").agg(F.max(F.col("timestamp") - F.col("before")).alias("longest_silence_ms"))
+    joined = sent.join(late, "id", "left").join(silence, "id", "left")
+    alone = F.col("readings") - F.col("without_time") < 2
+    return joined.select(
+        "id", "readings", "without_time", "without_temperature", F.coalesce("late", F.lit(0)).alias("late"),
+        "first_seen", "last_seen", F.when(~alone, F.col("longest_silence_ms")).alias("longest_silence_ms"),
+    )
 
 
 def _sent_once(events: DataFrame, columns: list[str]) -> DataFrame:
@@ -88,9 +147,13 @@ def referrer_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("referrer").agg(*[F.sum(c).alias(c) for c in ("starts", "converted_starts", "carts")])
 
 
+#: A plain decimal: up to nine digits before the point and after it.
+_DECIMAL = r"\A[0-9]{1,9}(\.[0-9]{1,9})?\z"
+
+
 def _readable(quantity: Column, price: Column) -> Column:
     """Whether a cart's quantity is a positive whole number and its price a plain decimal."""
-    known = quantity.rlike(r"\A[0-9]{1,9}\z") & (quantity.try_cast("long") > 0) & price.rlike(r"\A[0-9]{1,9}(\.[0-9]{1,9})?\z")
+    known = quantity.rlike(r"\A[0-9]{1,9}\z") & (quantity.try_cast("long") > 0) & price.rlike(_DECIMAL)
     return F.coalesce(known, F.lit(False))
 
 
@@ -119,3 +182,20 @@ def unreadable_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records, unchanged, of the carts that ``seller_cart_value`` cannot read."""
     places = _cart_values(spark, tables_dir).where("not readable").select("topic", "partition", "offset")
     return T.read_table(spark, tables_dir, "topic_records").join(places, ["topic", "partition", "offset"], "left_semi")
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller and article, each price that carts show, with the time it was first seen and the
+    time of the next price (NULL for the last). Of carts of the same second the last one counts."""
+    configure(spark)
+    records = T.read_table(spark, tables_dir, "topic_records").where(F.col("topic") == E.CART_TOPIC)
+    carts = E.decode(records).select("partition", "offset", "eventTime", *E.flat_params(["sellerId", "skuId", "discountedPrice"]))
+    priced = carts.where(F.col("discountedPrice").rlike(_DECIMAL)).dropna(subset=["eventTime", "sellerId", "skuId"])
+    priced = priced.withColumn("price", F.col("discountedPrice").cast("decimal(18,9)"))
+    article = ["sellerId", "skuId"]
+    seen = materialize(latest_per_key(priced, [*article, "eventTime"], ["partition", "offset"], ["price"]), "prices")
+    before = Running("before", F.struct("eventTime", "price"), "max", "exclusive")
+    seen = running_aggregate(seen, article, bucket_of("eventTime", ASOF_BUCKET_S), ["eventTime"], [before])
+    starts = seen.where(F.col("before").isNull() | (F.col("before.price") != F.col("price")))
+    periods = next_in_order(starts.select(*article, "price", "eventTime"), article, "eventTime", "price", ASOF_BUCKET_S, name="valid_until")
+    return periods.select(*article, "price", F.col("eventTime").alias("valid_from"), "valid_until")
