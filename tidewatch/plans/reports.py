@@ -169,7 +169,7 @@ def _cart_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_cart_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carts, units and value put into carts by UTC hour and seller; carts whose quantity or price
     cannot be read are counted apart."""
-    hour = time_of_seconds(F.col("eventTime") - F.pmod(F.col("eventTime"), F.lit(3600))).alias("hour")
+    hour = F.date_trunc("hour", time_of_seconds("eventTime")).alias("hour")
     units = F.when(F.col("readable"), F.col("quantity").try_cast("long"))
     value = units * F.col("discountedPrice").try_cast("double")
     return _cart_values(spark, tables_dir).groupBy(hour, "sellerId").agg(

@@ -43,7 +43,7 @@ def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean typed readings: usable rows (time and temperature present), one per ``seq``,
     with the event-time column. Ids and temperatures are kept exactly as stored."""
     raw = _readings(spark, tables_dir)
-    return T.with_event_time(T.counted_readings(raw)).select(
+    return T.with_event_time(T.once_per_seq_unchanged(raw.where(T.usable_reading()))).select(
         "seq", "id", "timestamp", "temperature", "event_time"
     )
 
@@ -51,7 +51,7 @@ def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings that cannot be used (no time or no temperature), unchanged, once per ``seq``."""
     raw = _readings(spark, tables_dir)
-    return T.once_per_seq(raw.where(~T.usable_reading()))
+    return T.once_per_seq_unchanged(raw.where(~T.usable_reading()))
 
 
 def scan_control(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ def once_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def once_per_seq_unchanged(readings: DataFrame) -> DataFrame:
+    """``once_per_seq`` for readings that are stored as they came.
+
+    Spark groups -0.0 with 0.0 and gives 0.0 for both, so the sign goes along as a column.
+    """
+    t = F.col("temperature")
+    below = F.when(t == 0, t.cast("string") == "-0.0").otherwise(F.lit(False))
+    once = once_per_seq(readings.withColumn("_below_zero", below))
+    return once.withColumn("temperature", F.when(F.col("_below_zero"), F.lit(-0.0)).otherwise(t)).drop("_below_zero")
+
+
 def with_event_time(df: DataFrame, millis: str = "timestamp", name: str = "event_time") -> DataFrame:
     """Add the event-time column: epoch milliseconds as a UTC timestamp, NULL outside the years 1 to 9999."""
     return df.withColumn(name, time_of_millis(millis))
