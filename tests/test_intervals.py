@@ -2,11 +2,19 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidewatch.operators import intervals
 from tidewatch.operators.intervals import merge_intervals, next_in_order, range_lookup
 
 
+@pytest.fixture(autouse=True, params=[intervals.FEW_BUCKETS, 0])
+def few_buckets(request, monkeypatch):
+    """Run each test with intervals copied to all their buckets, and to those with probe rows."""
+    monkeypatch.setattr(intervals, "FEW_BUCKETS", request.param)
+
+
 def _intervals(rng, keys, n):
     rows, seq = [], 0
     for k in keys:

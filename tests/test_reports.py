@@ -3,6 +3,7 @@
 import os
 
 import support
+from tidewatch.plans import recommendations
 from tidewatch.plans import reports as R
 from tidewatch.plans import sensors as S
 
@@ -20,3 +21,12 @@ def test_totals_add_up(spark):
     d = os.path.join(support.data_root(), "sf0.01")
     assert R.fire_incidents(spark, d).agg({"alerts": "sum"}).first()[0] == S.fire_alerts(spark, d).count() > 0
     assert R.seller_cart_value(spark, d).agg({"unreadable": "sum"}).first()[0] == R.unreadable_carts(spark, d).count() > 0
+
+
+def test_large_baskets_change_no_recommendation(spark):
+    """The bot's basket, and others, count the same whether or not they are turned into pairs."""
+    d = os.path.join(support.data_root(), "sf0.001")
+    want = support.spark_rows(recommendations.related_products(spark, d, many=10**9))
+    for many in (1, 3, 8):
+        got = support.spark_rows(recommendations.related_products(spark, d, many=many))
+        assert got == want, support.diff(got, want)

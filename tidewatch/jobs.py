@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.plans import clickstream as C
+from tidewatch.plans import recommendations
 from tidewatch.plans import reports as R
 from tidewatch.plans import sensors as S
 from tidewatch.sources import tables as T
@@ -61,6 +62,7 @@ JOBS: dict[str, tuple[Job, Job | None]] = {
     "published_averages": (R.published_averages, None),
     "sensor_health": (R.sensor_health, None),
     "price_history": (R.price_history, None),
+    "related_products": (recommendations.related_products, None),
     "referrer_conversion": (R.referrer_conversion, None),
     "seller_cart_value": (R.seller_cart_value, R.unreadable_carts),
 }

@@ -1,7 +1,8 @@
 """Validity intervals and interval (range) lookups.
 
 Spark has no range join. A lookup "which interval ``[from, until)`` holds time t" is turned
-into an equi-join on a time bucket plus a range filter. An interval has a row in the bucket it
+into an equi-join on a time bucket plus a range filter. An interval has a row in each bucket that it
+reaches. If that makes too many rows, as with very long intervals, it has one in the bucket it
 starts in, and one in each later bucket that it reaches and that holds probe rows. As intervals
 of a key do not overlap, only the latest earlier one can reach a bucket, so the table has at most
 ``intervals + buckets with probe rows`` rows, however long an interval or a gap in time is.
@@ -28,6 +29,8 @@ IV_SALT = "_iv_salt"
 
 # Interval tables up to this many bytes are broadcast to every task.
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# Buckets that all intervals may reach together before those without probe rows are left out.
+FEW_BUCKETS = 1_000_000
 # Neighbouring buckets that one task scans for the interval that reaches into them.
 BUCKETS_PER_SCAN = 64
 
@@ -148,12 +151,18 @@ def range_lookup(
         *[F.col(p) for p in payload],
     )
     t = F.col(time)
-    probed = (left if times_from is None else times_from).where(t.isNotNull()).select(
-        *[F.col(k).alias(v) for k, v in iv_cols.items()], bucket_of(t, width).alias(IV_BUCKET)
-    )
-    exploded = materialize(
-        bucketed_intervals(iv, list(iv_cols.values()), "_iv_from", "_iv_until", width, probed), "intervals"
-    )
+    probed = (left if times_from is None else times_from).where(t.isNotNull())
+    iv = materialize(iv.where(F.col("_iv_until").isNull() | (F.col("_iv_until") > F.col("_iv_from"))), "intervals")
+    # Where intervals reach few buckets in all, each is simply copied to every bucket from first to last.
+    latest = probed.agg(F.max(t)).first()[0]
+    last = F.least(bucket_of(F.col("_iv_until") - 1, width), F.lit(None if latest is None else latest // width).cast("long"))
+    first = bucket_of("_iv_from", width)
+    reached = iv.agg(F.sum(F.greatest(last - first, F.lit(0)).cast("double") + 1)).first()[0] or 0
+    if reached <= FEW_BUCKETS:
+        exploded = iv.where(last >= first).withColumn(IV_BUCKET, F.explode(F.sequence(first, last)))
+    else:
+        buckets = probed.select(*[F.col(k).alias(v) for k, v in iv_cols.items()], bucket_of(t, width).alias(IV_BUCKET))
+        exploded = materialize(bucketed_intervals(iv, list(iv_cols.values()), "_iv_from", "_iv_until", width, buckets), "interval-buckets")
     text = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in [*iv_cols.values(), *payload]]
     size = exploded.agg(F.sum(sum(text, F.lit(32)))).first()[0] or 0
     probe = left.withColumn(IV_BUCKET, bucket_of(t, width))
