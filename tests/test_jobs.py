@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 import support
 from tidewatch import jobs
 from tidewatch.plans import clickstream as C
+from tidewatch.streaming import jobs as live_jobs
 
 
 def test_runner_writes_result_and_rejects(spark, tmp_path):
@@ -30,3 +33,17 @@ def test_runner_merges_session_batches_idempotently(spark, tmp_path):
     jobs.run(spark, "session_versions_upsert", tables, out)
     got = support.spark_rows(C.read_session_table(spark, f"{out}/session_versions_upsert"))
     assert got == support.spark_rows(C.latest_session_version(spark, tables, view_name=None))
+
+
+def test_runner_prints_results(spark, tables, capsys):
+    d = tables(readings=[("sensor_7", 1000, 50.0, 0)])
+    jobs.run(spark, "to_celsius", d, "-")
+    assert "sensor_7" in capsys.readouterr().out
+
+
+def test_broker_addresses():
+    assert live_jobs.broker_options("kafka://a:1,b:2/sessionStart,addToCart") == {
+        "kafka.bootstrap.servers": "a:1,b:2", "subscribe": "sessionStart,addToCart", "startingOffsets": "earliest",
+    }
+    with pytest.raises(ValueError):
+        live_jobs.broker_options("kafka://a:1")

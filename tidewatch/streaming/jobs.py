@@ -3,7 +3,9 @@
     python -m tidewatch.streaming.jobs stream_avg_celsius \\
         --source readings=/feeds/readings --sink /out/avg --checkpoint /checkpoints/avg
 
-Each ``--source`` names a table and the folder its Parquet files arrive in. The job runs until
+Each ``--source`` names a table and the folder its Parquet files arrive in. Topic records can also
+come from a message broker, from their earliest offset on, if Spark's connector for it is installed:
+``--source topic_records=kafka://host:9092/sessionStart,addToCart``. The job runs until
 stopped (``--trigger processing:5s``) or drains what is there and ends (``--trigger now``);
 restarting with the same checkpoint resumes where it stopped, without losing or repeating
 output. State is kept in RocksDB.
@@ -13,9 +15,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import configure_streaming
+from tidewatch.sources.events import from_broker
+from tidewatch.sources.schemas import TOPIC_RECORDS
 from tidewatch.sources.tables import read_stream_table
 from tidewatch.streaming import clickstream as SC
 from tidewatch.streaming import sensors as SS
@@ -42,6 +46,24 @@ JOBS = {
 }
 
 
+def broker_options(address: str) -> dict[str, str]:
+    """Reader options for ``kafka://servers/topics``, both separated by commas."""
+    servers, _, topics = address.removeprefix("kafka://").partition("/")
+    if not servers or not topics:
+        raise ValueError(f"a broker's address is kafka://servers/topics, not {address}")
+    return {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": "earliest"}
+
+
+def read_source(spark: SparkSession, table: str, place: str) -> DataFrame:
+    """A table's live rows from a folder or, for topic records, from a broker."""
+    if not place.startswith("kafka://"):
+        return read_stream_table(spark, place, table)
+    if table != "topic_records":
+        raise ValueError(f"{table} can't be read from a broker")
+    records = spark.readStream.format("kafka").options(**broker_options(place)).load()
+    return from_broker(records).select(*TOPIC_RECORDS.names)
+
+
 def _trigger(text: str) -> dict:
     if text == "now":
         return {"availableNow": True}
@@ -52,7 +74,7 @@ def _trigger(text: str) -> dict:
 
 def start(spark: SparkSession, job: str, sources: dict[str, str], sink: str, checkpoint: str, trigger: dict):
     tables, kind, build = JOBS[job]
-    streams = [read_stream_table(spark, sources[t], t) for t in tables]
+    streams = [read_source(spark, t, sources[t]) for t in tables]
     if sink == "-" and kind == "append":
         return (
             build(*streams).writeStream.format("console").option("truncate", "false")
@@ -72,7 +94,7 @@ def start(spark: SparkSession, job: str, sources: dict[str, str], sink: str, che
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--source", action="append", required=True, help="table=folder, once per input table")
+    parser.add_argument("--source", action="append", required=True, help="table=folder or table=kafka://servers/topics, once per input table")
     parser.add_argument("--sink", required=True, help="output folder, or - to print appended rows")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--trigger", default="processing:5 seconds")
