@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces that a worker remembers, about 200 bytes each.
 KEPT_PIECES = 600_000
 #: Pieces that one query encodes, and the length from which a piece counts as long.
-_QUERY_PIECES, _LONG_BYTES = 50_000, 256
+_QUERY_PIECES, _LONG_BYTES = 20_000, 256
 #: Characters of text whose pieces are looked up together.
 _LOOKUP_CHARS = 4 << 20
 
@@ -115,7 +115,7 @@ class _Worker:
         self.split = regex.compile(vocabulary.pattern).findall
         self.encoded: dict[str, bytes | None] = {}
         self.decoded: dict[bytes, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         lowest = np.full(len(tokens), len(tokens))
         np.minimum.at(lowest, merges[:, 0], merges[:, 2])
         np.minimum.at(lowest, merges[:, 1], merges[:, 2])
@@ -144,6 +144,7 @@ class _Worker:
                 flat, ends = ids.values.to_numpy().astype(np.int32, copy=False), ids.offsets.to_numpy()
                 for row, k in enumerate(block):
                     self.encoded[pieces[k]] = flat[ends[row] : ends[row + 1]].tobytes()
+        self.db.execute("DROP TABLE IF EXISTS bytes")
 
     def _learn(self, units: set[str]) -> None:
         """Encode text units: a word with what follows it up to the next space."""
