@@ -4,7 +4,8 @@ A text is cut by the vocabulary's split pattern; each piece then starts as one t
 and its adjacent pair of lowest rank, leftmost first, is merged until no pair has a rank. Both
 directions are DuckDB queries over token rows, run by the Python workers on the distinct pieces
 of their texts: encoding is a recursive query that joins the rows with the merge table, decoding
-an ordered aggregation. Pieces recur, so each worker keeps those it has met, up to
+an ordered aggregation. Long pieces are encoded in blocks whose seams are then mended, so the time
+follows their length. Pieces recur, so each worker keeps those it has met, up to
 ``KEPT_PIECES``, from task to task.
 
 A null text counts as empty and has no tokens; a null id list decodes to no bytes. Special tokens
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KEPT_PIECES = 600_000
 #: Pieces that one query encodes, and the length from which a piece counts as long.
 _QUERY_PIECES, _LONG_BYTES = 20_000, 256
+#: Bytes of the blocks that long pieces are cut into, and tokens merged anew on each side of a seam.
+_BLOCK_BYTES, _SEAM_TOKENS = 64, 8
 #: Characters of text whose pieces are looked up together.
 _LOOKUP_CHARS = 4 << 20
 
@@ -49,7 +52,7 @@ WITH RECURSIVE parts(piece, pos, id, open) AS (
     FROM pairs JOIN firsts USING (piece) WHERE best IS NULL OR pos <> best & 1048575))
 SELECT piece, list(id ORDER BY pos) AS ids FROM parts WHERE NOT open GROUP BY piece ORDER BY piece"""
 
-#: The same for long pieces: one turn merges every occurrence of the best pair, each second one in
+#: The same for long strings, which are left where a text repeats itself: one turn merges every occurrence of the best pair, each second one in
 #: a row of overlapping ones. Where the merged token could begin a pair of still lower rank
 #: (``alone``), only the first occurrence is merged.
 _MERGE_ALIKE = """
@@ -109,6 +112,7 @@ class _Worker:
         import regex
 
         tokens, merges = vocabulary.tokens, vocabulary.merges
+        self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.single = np.array([self.ranks[bytes([k])] for k in range(256)], np.int32)
         self.spaced = np.array([token.startswith(b" ") for token in tokens])
@@ -127,9 +131,9 @@ class _Worker:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _merge(self, pieces: list[str]) -> None:
-        """Encode pieces by the recursive queries and remember their ids."""
-        data = [piece.encode() for piece in pieces]
+    def _merged(self, data: list[bytes]) -> list[np.ndarray]:
+        """Ids of every byte string, by the recursive queries."""
+        out: list[np.ndarray] = [self.single[:0]] * len(data)
         for query, chosen in (
             (_MERGE_BEST, [k for k, x in enumerate(data) if len(x) < _LONG_BYTES]),
             (_MERGE_ALIKE, [k for k, x in enumerate(data) if len(x) >= _LONG_BYTES]),
@@ -143,8 +147,42 @@ class _Worker:
                 ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
                 flat, ends = ids.values.to_numpy().astype(np.int32, copy=False), ids.offsets.to_numpy()
                 for row, k in enumerate(block):
-                    self.encoded[pieces[k]] = flat[ends[row] : ends[row + 1]].tobytes()
+                    out[k] = flat[ends[row] : ends[row + 1]]
         self.db.execute("DROP TABLE IF EXISTS bytes")
+        return out
+
+    def _joined(self, seams: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        """Ids of each two neighbouring strings as one, given the ids of both.
+
+        Ids encode a string if every two neighbours among them do. So only the tokens around the
+        seam are merged anew, and more of them where the outermost ones change.
+        """
+        out: list[np.ndarray] = [self.single[:0]] * len(seams)
+        reach, open_seams = _SEAM_TOKENS, list(range(len(seams)))
+        while open_seams:
+            near = [np.concatenate([seams[k][0][-reach:], seams[k][1][:reach]]) for k in open_seams]
+            changed = []
+            for k, old, new in zip(open_seams, near, self._merged([b"".join([self.tokens[i] for i in ids]) for ids in near])):
+                left, right = seams[k]
+                if (len(left) <= reach or old[0] == new[0]) and (len(right) <= reach or old[-1] == new[-1]):
+                    out[k] = np.concatenate([left[:-reach], new, right[reach:]])
+                else:
+                    changed.append(k)
+            reach, open_seams = 2 * reach, changed
+        return out
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Encode pieces and remember their ids; long ones in blocks, of which neighbours are joined in turns."""
+        data = [piece.encode() for piece in pieces]
+        blocks = [[x[at : at + _BLOCK_BYTES] for at in range(0, len(x), _BLOCK_BYTES)] if len(x) >= _LONG_BYTES else [x] for x in data]
+        merged = iter(self._merged([block for found in blocks for block in found]))
+        parts = [[next(merged) for _ in found] for found in blocks]
+        while cut := [k for k, found in enumerate(parts) if len(found) > 1]:
+            joined = iter(self._joined([pair for k in cut for pair in zip(parts[k][::2], parts[k][1::2])]))
+            for k in cut:
+                parts[k] = [next(joined) for _ in parts[k][1::2]] + parts[k][len(parts[k]) // 2 * 2 :]
+        for piece, (ids,) in zip(pieces, parts):
+            self.encoded[piece] = ids.tobytes()
 
     def _learn(self, units: set[str]) -> None:
         """Encode text units: a word with what follows it up to the next space."""
