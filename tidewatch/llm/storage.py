@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from tidewatch.session import materialize
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it back.
 
-    Later steps then start from the files: a lost executor costs only its running tasks.
+    Later steps then start from the files: a lost executor costs only its running tasks. The
+    shuffle files of the job are of no more use then, so Spark removes them at its end.
     """
-    return materialize(df, purpose)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        return materialize(df, purpose)
+    finally:
+        conf.set(_CLEANUP, before)
 
 
 #: Words of 64 bits in the filter that ``among`` broadcasts: 4 MB, whatever the data.
