@@ -22,6 +22,8 @@ from tidewatch.streaming.sinks import start_append, start_outputs
 
 CART_WATERMARK = "15001 milliseconds"
 SESSION_WATERMARK = "1 millisecond"
+# Hash buckets of sessions; each keeps the histories of its sessions together.
+SESSION_BUCKETS = 128
 
 
 def decode_outputs(records: DataFrame):
@@ -91,12 +93,15 @@ def run_latest_session(
     )
 
 
-def cart_attribution_stream(records: DataFrame) -> DataFrame:
+def cart_attribution_stream(records: DataFrame, buckets: int = SESSION_BUCKETS) -> DataFrame:
     """Carts joined to the session-start version in force at their event time, keeping each
     session's version history as state; the fifteen attribution strings per cart."""
     ship_processors(records.sparkSession)
     ev = E.decode(records).withColumn("event_time", E.rowtime())
-    common = ["sessionId", "side", "eventTime", "partition", "offset", "channel", "deviceId",
+    # Without NULLs, times stay whole numbers in pandas.
+    timed = F.col("eventTime").isNotNull() & F.col("sessionId").isNotNull()
+    ev = ev.withColumn("timed", timed).withColumn("bucket", F.pmod(F.xxhash64("sessionId"), F.lit(buckets)))
+    common = ["bucket", "sessionId", "side", "timed", "eventTime", "partition", "offset", "channel", "deviceId",
               *SESSION_PARAMS, *CART_PARAMS, "event_time"]
     carts = (
         E.carts(ev)
@@ -112,6 +117,7 @@ def cart_attribution_stream(records: DataFrame) -> DataFrame:
                 *[F.lit(None).cast("string").alias(p) for p in CART_PARAMS])
         .select(*common)
     )
-    return carts.unionByName(versions).groupBy("sessionId").applyInPandasWithState(
+    rows = carts.unionByName(versions).withColumn("eventTime", F.coalesce("eventTime", F.lit(0)))
+    return rows.groupBy("bucket").applyInPandasWithState(
         P.cart_attribution, P.CART_OUT, P.CART_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
