@@ -30,3 +30,12 @@ def test_large_baskets_change_no_recommendation(spark):
     for many in (1, 3, 8):
         got = support.spark_rows(recommendations.related_products(spark, d, many=many))
         assert got == want, support.diff(got, want)
+
+
+def test_published_averages_are_worked_out_once_for_both_steps(spark, tables, monkeypatch):
+    d = tables(readings=[("a", 0, 50.0, 0), ("a", 20_000, 50.0, 1), ("a", 500, 68.0, 2), ("b", 700, 32.0, 3)])
+    calls, averages = [], R._averages
+    monkeypatch.setattr(R, "_averages", lambda *args: calls.append(args) or averages(*args))
+    got = {(r.id, r.timestamp): (round(r.temperature, 6), r.missed) for r in R.published_averages(spark, d).collect()}
+    assert got == {("a", 1000): (15.0, 1), ("a", 21_000): (10.0, 0), ("b", 1000): (0.0, 1)}
+    assert len(calls) == 1

@@ -78,10 +78,14 @@ def published_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["id", "timestamp"], ["missed"], ["temperature"])
 
 
+def _publish(spark: SparkSession, averages: DataFrame, path: str) -> None:
+    live = averages.where("live_temperature is not null")
+    published_table(spark, path).merge(live.select("id", "timestamp", F.lit(0).cast("long").alias("missed"), F.col("live_temperature").alias("temperature")))
+
+
 def publish_averages(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Publish the averages as the live job does, from the readings that came in time."""
-    live = _averages(spark, tables_dir, S.AVG_WINDOW_MS, S.WATERMARK_MS).where("live_temperature is not null")
-    published_table(spark, path).merge(live.select("id", "timestamp", F.lit(0).cast("long").alias("missed"), F.col("live_temperature").alias("temperature")))
+    _publish(spark, _averages(spark, tables_dir, S.AVG_WINDOW_MS, S.WATERMARK_MS), path)
 
 
 def repair_published_averages(spark: SparkSession, tables_dir: str, path: str) -> None:
@@ -90,10 +94,14 @@ def repair_published_averages(spark: SparkSession, tables_dir: str, path: str) -
 
 
 def published_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published one-second averages after the repair, in a new table in the shared folder."""
+    """The published one-second averages after the repair, in a new table in the shared folder.
+
+    Both steps need the same means, so these are worked out once.
+    """
     path = fresh_dir(spark, "published-averages")
-    publish_averages(spark, tables_dir, path)
-    repair_published_averages(spark, tables_dir, path)
+    averages = materialize(_averages(spark, tables_dir, S.AVG_WINDOW_MS, S.WATERMARK_MS), "averages")
+    _publish(spark, averages, path)
+    published_table(spark, path).merge(averages.where("missed > 0"))
     return published_table(spark, path).read().select("id", "timestamp", "temperature", "missed")
 
 
