@@ -1,10 +1,9 @@
 """Byte-level BPE: encodes texts to token ids and decodes ids to bytes, given a rank file.
 
 A text is cut by the vocabulary's split pattern; each piece then starts as one token per byte,
-and its adjacent pair of lowest rank, leftmost first, is merged until no pair has a rank. Both
-directions are DuckDB queries over token rows, run by the Python workers on the distinct pieces
-of their texts: encoding is a recursive query that joins the rows with the merge table, decoding
-an ordered aggregation. Long pieces are encoded in blocks whose seams are then mended, so the time
+and its adjacent pair of lowest rank, leftmost first, is merged until no pair has a rank. Encoding is
+a recursive DuckDB query that joins token rows with the merge table, run by the Python workers on the
+distinct pieces of their texts. Decoding looks up the bytes of every id, in order. Long pieces are encoded in blocks whose seams are then mended, so the time
 follows their length. Pieces recur, so each worker keeps those it has met, up to
 ``KEPT_PIECES``, from task to task.
 
@@ -73,11 +72,6 @@ WITH RECURSIVE parts(piece, pos, id, open) AS (
     WHERE NOT gone)
 SELECT piece, list(id ORDER BY pos) AS ids FROM parts WHERE NOT open GROUP BY piece ORDER BY piece"""
 
-_DECODE = """
-SELECT row, string_agg(bytes, '' ORDER BY pos) AS text
-FROM (SELECT row, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM pieces) JOIN tokens USING (id)
-GROUP BY row ORDER BY row"""
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -115,16 +109,14 @@ class _Worker:
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.single = np.array([self.ranks[bytes([k])] for k in range(256)], np.int32)
-        self.spaced = np.array([token.startswith(b" ") for token in tokens])
+        self.token_bytes = pa.array(tokens, pa.large_binary())
         self.split = regex.compile(vocabulary.pattern).findall
         self.encoded: dict[str, bytes | None] = {}
-        self.decoded: dict[bytes, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         lowest = np.full(len(tokens), len(tokens))
         np.minimum.at(lowest, merges[:, 0], merges[:, 2])
         np.minimum.at(lowest, merges[:, 1], merges[:, 2])
         self._fill("merges", left_id=merges[:, 0], right_id=merges[:, 1], merged=merges[:, 2], alone=lowest[merges[:, 2]] < merges[:, 2])
-        self._fill("tokens", id=np.arange(len(tokens), dtype=np.int32), bytes=[token.decode("latin-1") for token in tokens])
 
     def _fill(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -223,29 +215,12 @@ class _Worker:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        """Bytes of every id list, decoded by runs that begin at a token with a leading space."""
-        step = 1000
-        if len(lists) > step:
-            return pa.concat_arrays([self.decode(lists.slice(at, step)) for at in range(0, len(lists), step)])
-        flat, ends = lists.values.to_numpy(zero_copy_only=False).astype(np.int32, copy=False), lists.offsets.to_numpy()
-        runs = []
-        for row in range(len(lists)):
-            ids = flat[ends[row] : ends[row + 1]] if lists[row].is_valid else flat[:0]
-            cuts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
-            data = ids.tobytes()
-            runs.append([data[a:b] for a, b in zip([0, *cuts], [*cuts, len(data)]) if b > a])
-        if len(self.decoded) > KEPT_PIECES:
-            self.decoded.clear()
-        new = list({run for found in runs for run in found} - self.decoded.keys())
-        for at in range(0, len(new), _QUERY_PIECES):
-            block = new[at : at + _QUERY_PIECES]
-            places = np.cumsum([0, *[len(run) // 4 for run in block]], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(block), np.int32)))
-            self._fill("pieces", row=np.arange(len(block)), ids=ids)
-            found = self.db.sql(_DECODE).to_arrow_table()["text"].to_pylist()
-            self.decoded.update(zip(block, [text.encode("latin-1") for text in found]))
-        out = [b"".join([self.decoded[run] for run in found]) for found in runs]
-        return pa.array(out, pa.binary())
+        """Bytes of every id list: those of its tokens, one after the other."""
+        ends = lists.offsets.to_numpy()
+        found = self.token_bytes.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
+        _, places, data = found.buffers()
+        ends = np.frombuffer(places, np.int64)[ends - ends[0]]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.binary())
 
 
 def _worker(vocabulary: Vocabulary) -> _Worker:
