@@ -4,8 +4,8 @@ A text is cut by the vocabulary's split pattern; each piece then starts as one t
 and its adjacent pair of lowest rank, leftmost first, is merged until no pair has a rank. Encoding is
 a recursive DuckDB query that joins token rows with the merge table, run by the Python workers on the
 distinct pieces of their texts. Decoding looks up the bytes of every id, in order. Long pieces are encoded in blocks whose seams are then mended, so the time
-follows their length. Pieces recur, so each worker keeps those it has met, up to
-``KEPT_PIECES``, from task to task.
+follows their length. Pieces recur, so each task keeps those it has met, up to
+``KEPT_PIECES``, and lets go of them at its end.
 
 A null text counts as empty and has no tokens; a null id list decodes to no bytes. Special tokens
 are ordinary text. Rows and their other columns stay as they are.
@@ -15,9 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
-import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces that a worker remembers, about 200 bytes each.
+#: Pieces that a task remembers, about 200 bytes each.
 KEPT_PIECES = 600_000
 #: Pieces that one query encodes, and the length from which a piece counts as long.
 _QUERY_PIECES, _LONG_BYTES = 20_000, 256
@@ -98,8 +97,8 @@ def read_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     return Vocabulary(os.path.basename(path), sorted(ranks, key=ranks.get), np.array(merges, np.int32))
 
 
-class _Worker:
-    """A worker's DuckDB connection with the vocabulary's tables, and the pieces met so far."""
+class _Encoder:
+    """A task's DuckDB connection with the vocabulary's tables, and the pieces met so far."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         import duckdb
@@ -109,7 +108,6 @@ class _Worker:
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.single = np.array([self.ranks[bytes([k])] for k in range(256)], np.int32)
-        self.token_bytes = pa.array(tokens, pa.large_binary())
         self.split = regex.compile(vocabulary.pattern).findall
         self.encoded: dict[str, bytes | None] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
@@ -214,32 +212,34 @@ class _Worker:
             waiting, size = [], 0
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """Bytes of every id list: those of its tokens, one after the other."""
-        ends = lists.offsets.to_numpy()
-        found = self.token_bytes.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
-        _, places, data = found.buffers()
-        ends = np.frombuffer(places, np.int64)[ends - ends[0]]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.binary())
-
-
-def _worker(vocabulary: Vocabulary) -> _Worker:
-    """This process's worker for a vocabulary. It hangs on a module, as those outlive a task."""
-    kept = sys.modules.setdefault("_tidewatch_byte_pairs", ModuleType("_tidewatch_byte_pairs")).__dict__
-    key = (vocabulary.name, len(vocabulary.tokens), hash(tuple(vocabulary.tokens[-99:])), vocabulary.pattern)
-    if kept.get("key") != key:
-        kept["key"], kept["worker"] = key, _Worker(vocabulary)
-    return kept["worker"]
-
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids of a text column."""
-    return F.arrow_udf(lambda texts: _worker(vocabulary).encode(texts), T.ArrayType(T.IntegerType()))(text)
+
+    # As a function of all batches it runs once for each text, even where its ids are used several times.
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(vocabulary)
+        try:
+            for texts in batches:
+                yield encoder.encode(texts)
+        finally:
+            encoder.db.close()
+
+    return F.arrow_udf(ids, T.ArrayType(T.IntegerType()))(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that lists of token ids stand for."""
-    return F.arrow_udf(lambda lists: _worker(vocabulary).decode(lists), T.BinaryType())(ids)
+    """The bytes that lists of token ids stand for: those of their tokens, one after the other."""
+    tokens = pa.array(vocabulary.tokens, pa.large_binary())
+
+    def joined(lists: pa.Array) -> pa.Array:
+        ends = lists.offsets.to_numpy()
+        found = tokens.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
+        _, places, data = found.buffers()
+        ends = np.frombuffer(places, np.int64)[ends - ends[0]]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+
+    return F.arrow_udf(joined, T.BinaryType())(ids)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
